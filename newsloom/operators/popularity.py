@@ -49,7 +49,9 @@ def fresh(dated: DataFrame, as_of: datetime | str, days: float = 2) -> DataFrame
     return dated.where((F.col("created_at") > cutoff) | F.col("created_at").isNull())
 
 
-TRENDING_ORDER = (F.col("clicks").desc(), F.col("created_at").desc(), F.col("article_id").asc())
+def trending_order():
+    """Clicks descending, then created_at descending, then article_id ascending."""
+    return F.col("clicks").desc(), F.col("created_at").desc(), F.col("article_id").asc()
 
 
 def trending(dated: DataFrame, as_of: datetime | str, days: float = 5, k: int = 20,
@@ -60,7 +62,7 @@ def trending(dated: DataFrame, as_of: datetime | str, days: float = 5, k: int =
     then created_at descending, then article_id ascending.
     """
     cutoff = F.lit(days_before(as_of, days))
-    window = Window.partitionBy(*by).orderBy(*TRENDING_ORDER)
+    window = Window.partitionBy(*by).orderBy(*trending_order())
     return (dated.where(F.col("created_at") > cutoff)
             .withColumn("rank", F.row_number().over(window))
             .where(F.col("rank") <= k)

@@ -83,3 +83,188 @@ class TasteInputs:
 
     def ranked(self, days: float = 2) -> DataFrame:
         return ranking.recency_rank(self.dated_candidates, self.as_of, days)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the shared inputs.  Queries compose these fragments into CTEs; the
+# tests run each composed statement over the same tables, registered as views under their names,
+# and compare it with the Spark job.
+
+
+def sql_time(value) -> str:
+    """A DuckDB UTC timestamp literal."""
+    return f"TIMESTAMPTZ '{as_utc(value).strftime('%Y-%m-%d %H:%M:%S')}+00'"
+
+
+def sql_window(as_of=DEFAULT_AS_OF, hours: int | None = 4, column: str = "hour") -> str:
+    from newsloom.functions.time import hour_window
+
+    if hours is None:
+        return "TRUE"
+    start, end = hour_window(as_of, hours)
+    return f"{column} >= {sql_time(start)} AND {column} <= {sql_time(end)}"
+
+
+def classified_lines_sql(where: str = "TRUE") -> str:
+    """Lines with fields, ids and reject reason, as ``classify_lines`` computes them."""
+    return rf"""
+SELECT tenant_id, hour, file_key, line, _blank, _fields,
+       translate(_fields[2], '"\', '') AS _article,
+       translate(_fields[3], '"\', '') AS _user,
+       CASE WHEN _blank THEN 'blank'
+            WHEN len(_fields) < 3 THEN 'short'
+            WHEN translate(_fields[2], '"\', '') = '' OR translate(_fields[3], '"\', '') = '' THEN 'missing_id'
+       END AS reason
+FROM (
+  SELECT tenant_id, hour, file_key, line,
+         regexp_full_match(_t, '[ \t\n\r\f\x0B]*') AS _blank,
+         list_transform(regexp_extract_all(_t || ',', '("[^"]*"|[^,]*),', 1),
+                        lambda f: CASE WHEN regexp_full_match(f, '"[^"]*"') THEN substr(f, 2, length(f) - 2)
+                                       ELSE f END) AS _fields
+  FROM (SELECT tenant_id, hour, file_key, line,
+               CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS _t
+        FROM click_lines WHERE {where}) AS trimmed
+) AS split"""
+
+
+def clicks_sql(as_of=DEFAULT_AS_OF, hours: int | None = 4) -> str:
+    """Window click pairs ``tenant_id, user_id, article_id, ts``."""
+    return f"""
+SELECT tenant_id, _user AS user_id, _article AS article_id, hour AS ts
+FROM ({classified_lines_sql(sql_window(as_of, hours))}) AS classified WHERE reason IS NULL"""
+
+
+def epoch_millis_sql(text: str) -> str:
+    return (f"CASE WHEN regexp_full_match({text}, '[0-9]{{1,15}}') AND CAST({text} AS BIGINT) <> 0 "
+            f"THEN TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(CAST({text} AS BIGINT)) END")
+
+
+FEED_PARSED_SQL = r"""
+SELECT tenant_id, file_key, object_text,
+       CASE WHEN json_valid(_j) THEN _j END AS _j
+FROM (
+  SELECT tenant_id, file_key, object_text,
+         regexp_replace(regexp_replace(object_text, '([\s{\[,:])u([''"])', '\1\2', 'g'),
+                        '''([^'']*)''', '"\1"', 'g') AS _j
+  FROM (SELECT tenant_id, file_key, unnest(regexp_extract_all(line, '\{[^}]*\}')) AS object_text
+        FROM feed_lines) AS objects
+) AS converted"""
+
+FEED_VERSIONS_SQL = f"""
+SELECT tenant_id, json_extract_string(_j, '$.article') AS article_id,
+       list_filter(string_split(coalesce(json_extract_string(_j, '$.similarArticles'), ''), ','),
+                   lambda x: x <> '') AS similar_ids,
+       {epoch_millis_sql("json_extract_string(_j, '$.createdDate')")} AS created_at,
+       {epoch_millis_sql("json_extract_string(_j, '$.updatedDate')")} AS updated_at
+FROM ({FEED_PARSED_SQL}) AS parsed
+WHERE coalesce(json_extract_string(_j, '$.article'), '') <> ''"""
+
+FEED_DATES_SQL = f"""
+SELECT tenant_id, article_id, max(created_at) AS created_at
+FROM ({FEED_VERSIONS_SQL}) AS versions GROUP BY tenant_id, article_id"""
+
+LATEST_LISTS_SQL = f"""
+SELECT tenant_id, article_id, similar_ids, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY tenant_id, article_id
+                               ORDER BY updated_at DESC NULLS LAST, similar_ids DESC) AS _rn
+  FROM ({FEED_VERSIONS_SQL}) AS versions) AS ranked
+WHERE _rn = 1"""
+
+
+def active_dates_sql(as_of=DEFAULT_AS_OF, hours: int = 4) -> str:
+    return f"""
+SELECT d.tenant_id, d.article_id, d.created_at FROM ({FEED_DATES_SQL}) AS d
+WHERE EXISTS (SELECT 1 FROM ({clicks_sql(as_of, hours)}) AS c
+              WHERE c.tenant_id = d.tenant_id AND c.article_id = d.article_id)"""
+
+
+def dated_counts_sql(as_of=DEFAULT_AS_OF, hours: int = 4) -> str:
+    return f"""
+SELECT d.tenant_id, d.article_id, d.created_at, c.clicks
+FROM ({FEED_DATES_SQL}) AS d
+JOIN (SELECT tenant_id, article_id, count(*) AS clicks FROM ({clicks_sql(as_of, hours)}) AS w
+      GROUP BY tenant_id, article_id) AS c
+  ON c.tenant_id = d.tenant_id AND c.article_id = d.article_id"""
+
+
+def trending_sql(as_of=DEFAULT_AS_OF, hours: int = 4, days: int = 5, k: int = 20) -> str:
+    return f"""
+SELECT tenant_id, CAST(rank AS INTEGER) AS rank, article_id, clicks, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY tenant_id
+                               ORDER BY clicks DESC, created_at DESC, article_id) AS rank
+  FROM ({dated_counts_sql(as_of, hours)}) AS dated
+  WHERE created_at > {sql_time(as_of)} - INTERVAL {days} DAY) AS ranked
+WHERE rank <= {k}"""
+
+
+def ordered_distinct_sql(items: str) -> str:
+    """Order-preserving distinct of a DuckDB list expression."""
+    return f"list_filter({items}, lambda x, i: list_position({items}, x) = i)"
+
+
+def merged_history_sql(as_of=DEFAULT_AS_OF, hours: int = 4) -> str:
+    """``tenant_id, user_id, rank, article_id, last_ts`` as ``merged_history`` computes them."""
+    return f"""
+WITH clicks AS ({clicks_sql(as_of, hours)}),
+new AS (SELECT tenant_id, user_id, article_id, max(ts) AS last_ts FROM clicks GROUP BY ALL),
+readers AS (SELECT DISTINCT tenant_id, user_id FROM clicks),
+stored AS (
+  SELECT r.tenant_id, r.user_id,
+         list_filter(string_split(coalesce(h.history, ''), ','), lambda x: x <> '' AND x <> 'null') AS items
+  FROM readers r LEFT JOIN (SELECT DISTINCT tenant_id, user_id, history FROM user_history) h
+    ON h.tenant_id = r.tenant_id AND h.user_id = r.user_id),
+stored_items AS (
+  SELECT tenant_id, user_id, unnest(items) AS article_id, generate_subscripts(items, 1) AS pos FROM stored),
+stored_only AS (
+  SELECT tenant_id, user_id, article_id, min(pos) AS pos FROM stored_items s
+  WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.tenant_id = s.tenant_id AND n.user_id = s.user_id
+                                        AND n.article_id = s.article_id)
+  GROUP BY ALL)
+SELECT tenant_id, user_id,
+       CAST(row_number() OVER (PARTITION BY tenant_id, user_id
+                               ORDER BY part, last_ts DESC, pos, article_id) AS INTEGER) AS rank,
+       article_id, last_ts
+FROM (SELECT tenant_id, user_id, article_id, last_ts, 0 AS part, NULL::BIGINT AS pos FROM new
+      UNION ALL
+      SELECT tenant_id, user_id, article_id, NULL::TIMESTAMPTZ, 1, pos FROM stored_only) AS parts"""
+
+
+def dated_candidates_sql(as_of=DEFAULT_AS_OF, hours: int = 4) -> str:
+    return f"""
+WITH merged AS ({merged_history_sql(as_of, hours)}),
+lists AS ({LATEST_LISTS_SQL}),
+candidates AS (
+  SELECT m.tenant_id, m.user_id, unnest(l.similar_ids) AS article_id
+  FROM merged m JOIN lists l ON l.tenant_id = m.tenant_id AND l.article_id = m.article_id),
+unread AS (
+  SELECT * FROM candidates c WHERE NOT EXISTS (
+    SELECT 1 FROM merged m WHERE m.tenant_id = c.tenant_id AND m.user_id = c.user_id
+                             AND m.article_id = c.article_id))
+SELECT u.tenant_id, u.user_id, u.article_id, a.created_at
+FROM unread u JOIN ({active_dates_sql(as_of, hours)}) AS a
+  ON a.tenant_id = u.tenant_id AND a.article_id = u.article_id"""
+
+
+def ranked_lists_sql(as_of=DEFAULT_AS_OF, hours: int = 4, days: int = 2) -> str:
+    return f"""
+SELECT tenant_id, user_id,
+       coalesce(list(article_id ORDER BY created_at DESC NULLS LAST, article_id)
+                FILTER (WHERE created_at > {sql_time(as_of)} - INTERVAL {days} DAY OR created_at IS NULL),
+                []::VARCHAR[]) AS items
+FROM (SELECT DISTINCT tenant_id, user_id, article_id, created_at
+      FROM ({dated_candidates_sql(as_of, hours)}) AS dated) AS d
+GROUP BY tenant_id, user_id"""
+
+
+def trending_ids_sql(as_of=DEFAULT_AS_OF, hours: int = 4) -> str:
+    return f"""
+SELECT tenant_id, list(article_id ORDER BY rank) AS trending
+FROM ({trending_sql(as_of, hours)}) AS t GROUP BY tenant_id"""
+
+
+def backfilled_sql(lists_sql: str, trending_ids: str, min_items: int = 20) -> str:
+    concat = "list_concat(l.items, coalesce(t.trending, []::VARCHAR[]))"
+    return f"""
+SELECT l.tenant_id, l.user_id,
+       CASE WHEN len(l.items) < {min_items} THEN {ordered_distinct_sql(concat)} ELSE l.items END AS items
+FROM ({lists_sql}) AS l LEFT JOIN ({trending_ids}) AS t ON t.tenant_id = l.tenant_id"""
