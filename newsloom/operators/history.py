@@ -7,9 +7,7 @@ are never read past a semi-join.
 
 from __future__ import annotations
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.sources.stored import stored_history_lists
@@ -51,9 +49,13 @@ def merged_history(clicks: DataFrame, history: DataFrame, max_items: int | None
     return ranked.select(*KEY, "rank", "article_id", "last_ts")
 
 
-def history_records(merged: DataFrame, as_of: datetime, source: str = "history") -> DataFrame:
-    """Merged histories as stored records: ids joined by commas in rank order."""
+def history_records(merged: DataFrame, as_of, source: str = "history") -> DataFrame:
+    """Merged histories as stored records: ids joined by commas in rank order.
+
+    ``as_of`` (a run time or a timestamp column) stamps ``updated_at``.
+    """
     ordered = F.array_sort(F.collect_list(F.struct("rank", "article_id")))
     return (merged.groupBy(*KEY)
             .agg(F.array_join(F.transform(ordered, lambda x: x["article_id"]), ",").alias("history"))
-            .select(*KEY, "history", F.lit(as_of).alias("updated_at"), F.lit(source).alias("source")))
+            .select(*KEY, "history", (as_of if isinstance(as_of, Column) else F.lit(as_of)).alias("updated_at"),
+                    F.lit(source).alias("source")))

@@ -85,3 +85,35 @@ def hourly_volume(lines: DataFrame, clicks_flag: str = "is_click") -> DataFrame:
     return (lines.groupBy("tenant_id", "hour")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(F.col(clicks_flag), F.lit(1))).alias("clicks")))
+
+
+def runs_covering(hour_col: str, first, last, every_hours: int, hours: int) -> "F.Column":
+    """Scheduled run times whose ``hours``-long window contains the folder hour.
+
+    Runs are at ``first + n * every_hours`` up to ``last``; a run at ``r`` reads the folders from
+    ``r - (hours - 1) h`` to ``r`` (runs are on the hour).  The result is a small array per row,
+    so replays become an equi-keyed aggregation instead of one job per run.
+    """
+    from newsloom.functions.time import as_utc
+
+    first, last = as_utc(first), as_utc(last)
+    step = every_hours * 3600
+    origin = int(first.timestamp())
+    offset = F.unix_seconds(F.col(hour_col)) - F.lit(origin)
+    first_cover = F.lit(origin) + F.ceil(offset / F.lit(step)).cast("bigint") * F.lit(step)
+    last_cover = F.unix_seconds(F.col(hour_col)) + F.lit((hours - 1) * 3600)
+    start = F.greatest(first_cover, F.lit(origin))
+    stop = F.least(last_cover, F.lit(int(last.timestamp())))
+    seconds = F.when(start <= stop, F.sequence(start, stop, F.lit(step).cast("bigint")))
+    return F.transform(F.coalesce(seconds, F.array().cast("array<bigint>")), lambda s: F.timestamp_seconds(s))
+
+
+def trending_per_run(dated_runs: DataFrame, days: float = 5, k: int = 20) -> DataFrame:
+    """Trending per tenant and run, each run with its own cutoff ``run_at - days``."""
+    cutoff = F.col("run_at") - F.make_dt_interval(F.lit(int(days)), F.lit(0), F.lit(0), F.lit(0))
+    window = Window.partitionBy("tenant_id", "run_at").orderBy(*trending_order())
+    return (dated_runs.where(F.col("created_at") > cutoff)
+            .withColumn("rank", F.row_number().over(window))
+            .where(F.col("rank") <= k)
+            .select("tenant_id", "run_at", F.col("rank").cast("int").alias("rank"), "article_id", "clicks",
+                    "created_at"))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators import popularity as pop
 from newsloom.operators import taste
-from newsloom.plans.inputs import DEFAULT_AS_OF, active_dates, feed_summary, trending_from, window_clicks
+from newsloom.plans.inputs import (DEFAULT_AS_OF, FEED_DATES_SQL, FEED_PARSED_SQL, FEED_VERSIONS_SQL,
+                                   LATEST_LISTS_SQL, active_dates, active_dates_sql, dated_counts_sql,
+                                   feed_summary, sql_time, trending_from, trending_sql, window_clicks)
 from newsloom.sources import feed
 from newsloom.sources.tables import load
 
@@ -59,3 +61,27 @@ def trending_articles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours
                       days: float = 5, k: int = 20) -> DataFrame:
     """Each tenant's top ``k`` recent articles by window clicks."""
     return trending_from(window_clicks(spark, root, as_of, hours), feed_summary(spark, root), as_of, days, k)
+
+
+# Reference SQL --------------------------------------------------------------------------------
+
+FEED_OBJECTS_SQL = FEED_VERSIONS_SQL
+
+FEED_REJECTS_SQL = f"""
+SELECT tenant_id, file_key, object_text FROM ({FEED_PARSED_SQL}) AS p
+WHERE coalesce(json_extract_string(_j, '$.article'), '') = ''"""
+
+CONCATENATED_JSON_SPLIT_SQL = r"""
+SELECT tenant_id, file_key, object_text AS object
+FROM (SELECT tenant_id, file_key, unnest(regexp_extract_all(line, '\{[^}]*\}')) AS object_text
+      FROM feed_lines) AS o
+WHERE json_valid(object_text)"""
+
+LATEST_SIMILAR_LISTS_SQL = LATEST_LISTS_SQL
+ARTICLE_FEED_DATES_SQL = FEED_DATES_SQL
+ACTIVE_ARTICLE_DATES_SQL = active_dates_sql()
+DATED_ARTICLE_COUNTS_SQL = dated_counts_sql()
+FRESH_CANDIDATES_SQL = f"""
+SELECT * FROM ({active_dates_sql()}) AS a
+WHERE created_at > {sql_time(DEFAULT_AS_OF)} - INTERVAL 2 DAY OR created_at IS NULL"""
+TRENDING_ARTICLES_SQL = trending_sql()

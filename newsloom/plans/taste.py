@@ -16,7 +16,9 @@ from newsloom.functions.time import as_utc
 from newsloom.operators import history as hist
 from newsloom.operators import popularity as pop
 from newsloom.operators import ranking, taste
-from newsloom.plans.inputs import DEFAULT_AS_OF, TasteInputs, feed_summary, window_clicks
+from newsloom.plans.inputs import (DEFAULT_AS_OF, LATEST_LISTS_SQL, TasteInputs, backfilled_sql, clicks_sql,
+                                   dated_candidates_sql, feed_summary, merged_history_sql, ranked_lists_sql,
+                                   trending_ids_sql, window_clicks)
 from newsloom.session import scratch_dir
 from newsloom.sinks.store import VersionedTable, replace_groups, upsert
 from newsloom.sources.stored import stored_history_lists
@@ -114,3 +116,35 @@ def taste_recommendations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, h
     """
     store = store or scratch_dir(spark, "taste-store")
     return run_taste(spark, root, store, as_of, hours)["lists"]
+
+
+# Reference SQL --------------------------------------------------------------------------------
+
+STORED_HISTORY_LOOKUP_SQL = f"""
+SELECT r.tenant_id, r.user_id,
+       list_filter(string_split(coalesce(h.history, ''), ','), lambda x: x <> '' AND x <> 'null') AS items
+FROM (SELECT DISTINCT tenant_id, user_id FROM ({clicks_sql()}) AS c) AS r
+LEFT JOIN (SELECT DISTINCT tenant_id, user_id, history FROM user_history) AS h
+  ON h.tenant_id = r.tenant_id AND h.user_id = r.user_id"""
+
+MERGED_HISTORY_SQL = merged_history_sql()
+
+SIMILAR_CANDIDATES_SQL = f"""
+SELECT m.tenant_id, m.user_id, unnest(l.similar_ids) AS article_id
+FROM ({merged_history_sql()}) AS m JOIN ({LATEST_LISTS_SQL}) AS l
+  ON l.tenant_id = m.tenant_id AND l.article_id = m.article_id"""
+
+UNREAD_CANDIDATES_SQL = f"""
+WITH merged AS ({merged_history_sql()})
+SELECT * FROM ({SIMILAR_CANDIDATES_SQL}) AS c WHERE NOT EXISTS (
+  SELECT 1 FROM merged m WHERE m.tenant_id = c.tenant_id AND m.user_id = c.user_id AND m.article_id = c.article_id)"""
+
+DATED_CANDIDATES_SQL = dated_candidates_sql()
+
+CANDIDATE_LISTS_SQL = f"""
+SELECT tenant_id, user_id, list(article_id ORDER BY created_at DESC NULLS LAST, article_id) AS items
+FROM ({dated_candidates_sql()}) AS d GROUP BY ALL"""
+
+RECENCY_RANKED_LISTS_SQL = ranked_lists_sql()
+TRENDING_BACKFILL_SQL = backfilled_sql(ranked_lists_sql(), trending_ids_sql())
+TASTE_RECOMMENDATIONS_SQL = TRENDING_BACKFILL_SQL
