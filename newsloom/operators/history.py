@@ -10,15 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import comma_items
 from newsloom.sources.stored import stored_history_lists
 
 KEY = ["tenant_id", "user_id"]
 
 
 def clickstreams(clicks: DataFrame) -> DataFrame:
-    """All of a reader's clicked articles, repeats kept, by folder hour then article id."""
-    ordered = F.array_sort(F.collect_list(F.struct("ts", "article_id")))
-    return clicks.groupBy(*KEY).agg(F.transform(ordered, lambda x: x["article_id"]).alias("items"))
+    """All of a reader's clicked articles, repeats kept, by folder hour then article id.
+
+    Repeats of one article in one hour are counted map-side first, so the shuffle and the sort
+    carry one row per distinct (reader, hour, article), however often a crawler repeats a click;
+    the repeats are restored only in the final array.
+    """
+    runs = clicks.groupBy(*KEY, "ts", "article_id").agg(F.count(F.lit(1)).alias("n"))
+    ordered = F.array_sort(F.collect_list(F.struct("ts", "article_id", "n")))
+    expanded = F.flatten(F.transform(ordered, lambda x: F.array_repeat(x["article_id"], x["n"].cast("int"))))
+    return runs.groupBy(*KEY).agg(expanded.alias("items"))
 
 
 def active_readers(clicks: DataFrame) -> DataFrame:
@@ -59,3 +67,21 @@ def history_records(merged: DataFrame, as_of, source: str = "history") -> DataFr
             .agg(F.array_join(F.transform(ordered, lambda x: x["article_id"]), ",").alias("history"))
             .select(*KEY, "history", (as_of if isinstance(as_of, Column) else F.lit(as_of)).alias("updated_at"),
                     F.lit(source).alias("source")))
+
+
+def history_update(clicks: DataFrame, stored: DataFrame, as_of, source: str = "history") -> DataFrame:
+    """New history records of the readers with clicks, straight from the stored records.
+
+    Same result as ``history_records(merged_history(clicks, stored), as_of)`` with fewer shuffles:
+    the clicks are reduced to one sorted array per reader and joined once with the stored record;
+    ``array_except`` keeps the stored items not yet listed, in stored order, each once.
+    """
+    latest = clicks.groupBy(*KEY, "article_id").agg(F.max("ts").alias("last_ts"))
+    ordered = F.array_sort(F.collect_list(F.struct((-F.unix_micros("last_ts")).alias("age"), "article_id")))
+    new = latest.groupBy(*KEY).agg(F.transform(ordered, lambda x: x["article_id"]).alias("_new"))
+    records = stored.select(*KEY, "history").dropDuplicates(KEY)
+    joined = new.join(records, KEY, "left")
+    kept = F.array_except(comma_items(F.col("history")), F.col("_new"))
+    stamp = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    return joined.select(*KEY, F.array_join(F.concat(F.col("_new"), kept), ",").alias("history"),
+                         stamp.alias("updated_at"), F.lit(source).alias("source"))

@@ -19,9 +19,17 @@ KEY = ["tenant_id", "user_id"]
 
 
 def candidate_lists(dated: DataFrame) -> DataFrame:
-    """All of a reader's dated candidates, repeats kept, newest first, unknown last, then id."""
-    key = newest_first_key(F.col("created_at"), F.col("article_id"))
-    return dated.groupBy(*KEY).agg(sorted_article_list(key).alias("items"))
+    """All of a reader's dated candidates, repeats kept, newest first, unknown last, then id.
+
+    Repeats are counted per (reader, article) before the shuffle and restored in the final
+    array, so a candidate reached many times costs one shuffled row.
+    """
+    counted = dated.groupBy(*KEY, "article_id").agg(F.max("created_at").alias("created_at"),
+                                                   F.count(F.lit(1)).alias("n"))
+    key = F.struct(newest_first_key(F.col("created_at"), F.col("article_id")).alias("k"), F.col("n"))
+    ordered = F.array_sort(F.collect_list(key))
+    items = F.flatten(F.transform(ordered, lambda x: F.array_repeat(x["k"]["article_id"], x["n"].cast("int"))))
+    return counted.groupBy(*KEY).agg(items.alias("items"))
 
 
 def recency_rank(dated: DataFrame, as_of: datetime | str, days: float = 2) -> DataFrame:

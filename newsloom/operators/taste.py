@@ -53,3 +53,19 @@ def dated_candidates(history: DataFrame, lists: DataFrame, active: DataFrame) ->
     candidates = read.join(dated_lists, ["tenant_id", "_read"], "inner").select(
         *KEY, "article_id", "created_at")
     return exclude_read(candidates, history)
+
+
+def distinct_dated_candidates(history: DataFrame, lists: DataFrame, active: DataFrame) -> DataFrame:
+    """Distinct unread active candidates per reader with their dates.
+
+    For ranking only distinct candidates matter, so the bag is reduced to one row per (reader,
+    article) with a partial aggregate before the anti-join shuffles it.
+    """
+    read = history.select(*KEY, F.col("article_id").alias("_read"))
+    dated_lists = (lists.select("tenant_id", F.col("article_id").alias("_read"),
+                                F.explode("similar_ids").alias("article_id"))
+                   .join(active.select("tenant_id", "article_id", "created_at"),
+                         ["tenant_id", "article_id"], "inner"))
+    candidates = (read.join(dated_lists, ["tenant_id", "_read"], "inner")
+                  .groupBy(*KEY, "article_id").agg(F.max("created_at").alias("created_at")))
+    return exclude_read(candidates, history)

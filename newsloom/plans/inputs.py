@@ -82,7 +82,8 @@ class TasteInputs:
         return taste.dated_candidates(self.merged, taste.latest_lists(self.summary), self.active)
 
     def ranked(self, days: float = 2) -> DataFrame:
-        return ranking.recency_rank(self.dated_candidates, self.as_of, days)
+        distinct = taste.distinct_dated_candidates(self.merged, taste.latest_lists(self.summary), self.active)
+        return ranking.recency_rank(distinct, self.as_of, days)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -26,7 +26,7 @@ def upsert_history(spark: SparkSession, clicks: DataFrame, table: VersionedTable
                    as_of, note: str | None = None) -> str:
     """Merge the window clicks into the stored histories and commit the new table version."""
     current = table.read(seed=seed)
-    records = hist.history_records(hist.merged_history(clicks, current), as_utc(as_of))
+    records = hist.history_update(clicks, current, as_utc(as_of))
     return table.write(upsert(current, records, HISTORY_KEY), note=note)
 
 

@@ -95,10 +95,11 @@ def run_taste(spark: SparkSession, root: str, store: str, as_of: datetime | str
 
     merged = inputs.merged.persist()
     history_table = VersionedTable(spark, f"{store}/history")
-    history_table.write(upsert(history_table.read(seed=inputs.history_table), hist.history_records(merged, as_of),
+    current_history = history_table.read(seed=inputs.history_table)
+    history_table.write(upsert(current_history, hist.history_update(inputs.clicks, current_history, as_of),
                                ["tenant_id", "user_id"]))
 
-    dated = taste.dated_candidates(merged, taste.latest_lists(inputs.summary), inputs.active)
+    dated = taste.distinct_dated_candidates(merged, taste.latest_lists(inputs.summary), inputs.active)
     ranked = ranking.recency_rank(dated, as_of)
     lists = ranking.with_trending(ranked, pop.trending_lists(trend), min_items).persist()
     records = lists.withColumn("updated_at", F.lit(as_of)).withColumn("source", F.lit(source))

@@ -1,7 +1,8 @@
 """Versioned tables on plain files.
 
 A table is a folder.  Every write goes to a new version folder ``<table>/data/<version>``; only
-after that write has succeeded is a one-row commit record appended under ``<table>/_commits``.
+after that write has succeeded is a small commit marker published under ``<table>/_commits``
+(written under a hidden name, then renamed into place).
 Readers take the greatest committed version, so they see the old table or the new one, never a
 mix, and a job never overwrites its own input.  An uncommitted version (a crashed write) is never
 read.  Versions are ``<sequence>-<random>``: the sequence is one more than the latest committed
@@ -13,18 +14,12 @@ caller names a seed DataFrame to start from.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-COMMIT_SCHEMA = StructType([
-    StructField("version", StringType(), False),
-    StructField("rows", LongType(), True),
-    StructField("note", StringType(), True),
-])
 
 
 class MissingTableError(RuntimeError):
@@ -37,23 +32,54 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.fmt = fmt
         self.schema = schema
+        self._known: list[dict] | None = None
 
     @property
     def _commits(self) -> str:
         return f"{self.path}/_commits"
 
-    def _exists(self, path: str) -> bool:
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
-
-    def commits(self) -> list[dict]:
-        """Committed versions, oldest first (a small metadata read)."""
-        if not self._exists(self._commits):
-            return []
-        rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits).collect()
-        return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def commits(self, refresh: bool = False) -> list[dict]:
+        """Committed versions, oldest first (a listing of small marker files).
+
+        The list is read once per object and extended by this object's own commits; pass
+        ``refresh`` to see commits made elsewhere since.
+        """
+        if self._known is None or refresh:
+            fs, folder = self._fs(self._commits)
+            known = []
+            if fs.exists(folder):
+                for status in fs.listStatus(folder):
+                    name = status.getPath().getName()
+                    if name.endswith(".json") and not name.startswith("."):
+                        known.append(self._read_marker(fs, status.getPath()))
+            self._known = sorted(known, key=lambda r: r["version"])
+        return list(self._known)
+
+    def _read_marker(self, fs, path) -> dict:
+        jvm = self.spark.sparkContext._jvm
+        stream = fs.open(path)
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def _publish(self, record: dict) -> None:
+        """Write the commit marker under a hidden name, then rename it into place."""
+        fs, final = self._fs(f"{self._commits}/{record['version']}.json")
+        _, hidden = self._fs(f"{self._commits}/.{record['version']}.tmp")
+        stream = fs.create(hidden, False)
+        try:
+            stream.write(json.dumps(record).encode("utf-8"))
+        finally:
+            stream.close()
+        if not fs.rename(hidden, final):
+            raise OSError(f"could not publish version {record['version']} of {self.path}")
 
     def latest_version(self) -> str | None:
         commits = self.commits()
@@ -88,8 +114,9 @@ class VersionedTable:
             writer.option("header", "true").csv(self.version_path(version))
         else:
             writer.format(self.fmt).save(self.version_path(version))
-        record = self.spark.createDataFrame([(version, None, note)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._commits)
+        record = {"version": version, "note": note}
+        self._publish(record)
+        self._known = commits + [record]
         return version
 
 

@@ -79,7 +79,7 @@ def stream_history(lines: DataFrame, stored: DataFrame, store: str, checkpoint:
             clicks_table.write(folded, note=_batch_tag(batch_id))
         touched = new.select(*HISTORY_KEY).distinct()
         state = clicks_table.read().join(touched, HISTORY_KEY, "left_semi")
-        records = hist.history_records(hist.merged_history(state, seed), F.current_timestamp())
+        records = hist.history_update(state, seed, F.current_timestamp())
         current = history_table.read(seed=seed)
         history_table.write(upsert(current, records, HISTORY_KEY), note=_batch_tag(batch_id))
 
