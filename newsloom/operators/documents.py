@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import drop_final_cr, is_blank
-from newsloom.sources.clicks import CLICK_DOCUMENT_KEYS, split_fields
+from newsloom.sources.clicks import CLICK_DOCUMENT_KEYS, field_at, split_lines
 
 
-def click_object(fields: Column) -> Column:
+def click_object(raw: Column) -> Column:
     """The named string fields of a line; keys past the line's last field are absent (NULL)."""
-    return F.struct(*[F.get(fields, i).alias(key) for i, key in enumerate(CLICK_DOCUMENT_KEYS)])
+    return F.struct(*[field_at(raw, i).alias(key) for i, key in enumerate(CLICK_DOCUMENT_KEYS)])
 
 
 def _objects(lines: DataFrame) -> DataFrame:
-    text = drop_final_cr(F.col("line"))
-    return lines.select("tenant_id", "hour", "file_key", is_blank(text).alias("_blank"),
-                        click_object(split_fields(text)).alias("click"))
+    return split_lines(lines).select("tenant_id", "hour", "file_key", "_blank",
+                                     click_object(F.col("_raw")).alias("click"))
 
 
 def file_documents(lines: DataFrame) -> DataFrame:

@@ -43,42 +43,63 @@ def window_lines(lines: DataFrame, as_of: datetime | str | None = None, hours: i
     return lines.where(in_hour_window("hour", as_of, hours))
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a (carriage-return free) line, enclosing quotes removed."""
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.when(f.rlike(r'^"[^"]*"$'), f.substr(F.lit(2), F.length(f) - 2))
-                       .otherwise(f))
+def raw_fields(line: Column) -> Column:
+    """The fields of a (carriage-return free) line, still with their enclosing quotes.
 
+    A line without a double quote is a plain comma split (the common case, no regular
+    expression); only lines holding quotes need the quote-aware pattern.
+    """
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
+
+
+def unquote(field: Column) -> Column:
+    """A field wholly enclosed in double quotes loses them; any other field stays as it is."""
+    return F.when(field.rlike(r'^"[^"]*"$'), field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
+
+
+def field_at(raw: Column, index: int) -> Column:
+    """Field ``index`` (0-based) of a raw field array; NULL past the end of the line."""
+    return unquote(F.get(raw, index))
+
+
+def field_struct(raw: Column) -> Column:
+    """The declared twelve-field schema from a raw field array; missing trailing fields are NULL."""
+    return F.struct(*[field_at(raw, i).alias(name) for i, name in enumerate(CLICK_LOG_FIELDS)])
 
-def field_struct(fields: Column) -> Column:
-    """The declared twelve-field schema from a field array; missing trailing fields are NULL."""
-    return F.struct(*[F.get(fields, i).alias(name) for i, name in enumerate(CLICK_LOG_FIELDS)])
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Every line with ``_blank`` and its raw field array ``_raw``, each computed once.
+
+    The split comes out of a one-row generator, which later filters cannot be pushed through,
+    so selecting clicks or rejects never inlines the regular expression into the filter.
+    """
+    text = drop_final_cr(F.col("line"))
+    split = F.struct(is_blank(text).alias("_blank"), raw_fields(text).alias("_raw"))
+    return lines.select(*LINE_COLUMNS, F.inline(F.array(split)))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its parsed fields and, when it yields no click, the reason why.
+    """Every line with its raw fields, ids and, when it yields no click, the reason why.
 
     Reasons, first that applies: ``blank`` (empty or white space after one final carriage
     return), ``short`` (fewer than three fields), ``missing_id`` (article or user id empty after
     quote and backslash removal).
     """
-    text = drop_final_cr(F.col("line"))
-    fields = split_fields(text)
-    parsed = lines.select(*LINE_COLUMNS, is_blank(text).alias("_blank"), fields.alias("_fields"))
-    article = strip_id_noise(F.get("_fields", 1))
-    user = strip_id_noise(F.get("_fields", 2))
+    parsed = split_lines(lines)
+    article = strip_id_noise(field_at(F.col("_raw"), 1))
+    user = strip_id_noise(field_at(F.col("_raw"), 2))
     reason = (F.when(F.col("_blank"), F.lit("blank"))
-              .when(F.size("_fields") < 3, F.lit("short"))
+              .when(F.size("_raw") < 3, F.lit("short"))
               .when((article == "") | (user == ""), F.lit("missing_id")))
-    return parsed.select(*LINE_COLUMNS, "_blank", "_fields", article.alias("_article"),
+    return parsed.select(*LINE_COLUMNS, "_blank", "_raw", article.alias("_article"),
                          user.alias("_user"), reason.alias("reason"))
 
 
 def parsed_log(lines: DataFrame) -> DataFrame:
     """Non-blank lines as the twelve named string fields, with tenant, hour and file key."""
-    text = drop_final_cr(F.col("line"))
-    return (lines.where(~is_blank(text))
-            .select("tenant_id", "hour", "file_key", field_struct(split_fields(text)).alias("f"))
+    return (split_lines(lines).where(~F.col("_blank"))
+            .select("tenant_id", "hour", "file_key", field_struct(F.col("_raw")).alias("f"))
             .select("tenant_id", "hour", "file_key", "f.*"))
 
 

@@ -92,8 +92,8 @@ RECENT_COLUMNS = ("tenant_id", "user_id", "article_id", "category", "added", "ho
 def recent_rows(lines: DataFrame) -> DataFrame:
     """Recent-click rows of click lines: category cut to 50 characters, ``None`` when empty."""
     classified = click_log.classify_lines(lines).where(F.col("reason").isNull())
-    category = F.get("_fields", 8)
-    visited = F.get("_fields", 0)
+    category = click_log.field_at(F.col("_raw"), 8)
+    visited = click_log.field_at(F.col("_raw"), 0)
     return classified.select(
         "tenant_id", F.col("_user").alias("user_id"), F.col("_article").alias("article_id"),
         F.when(F.coalesce(category, F.lit("")) == "", F.lit("None")).otherwise(F.substring(category, 1, 50))
