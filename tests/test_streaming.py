@@ -73,3 +73,29 @@ def test_index_names_by_day(spark):
     lines = spark.createDataFrame([("s", None, "k", "1,2,3")], "tenant_id string, hour timestamp, file_key string, line string")
     lines = lines.withColumn("hour", F.to_timestamp(F.lit("2025-03-09 22:00:00")))
     assert docs.index_records(lines, daily=True).first()["index"] == "clicks-2025.03.09"
+
+
+def test_batch_scan_of_raw_hour_folders(spark, workdir):
+    from newsloom.sources.clicks import click_pairs
+    from newsloom.sources.raw import raw_click_lines
+
+    land(f"{workdir}/in", FILES)
+    land(f"{workdir}/in", LATE)
+    window = raw_click_lines(spark, f"{workdir}/in", "2025-03-09T23:30:00", 4)
+    assert window.count() == 6
+    clicks, rejects = click_pairs(window)
+    assert clicks.count() == 4 and rejects.count() == 2
+    assert raw_click_lines(spark, f"{workdir}/in").count() == 7
+    assert raw_click_lines(spark, f"{workdir}/in", "2025-03-01T00:00:00", 4).count() == 0
+
+
+def test_raw_list_files(spark, workdir):
+    from newsloom.sources.raw import raw_list_files
+    from newsloom.sources.stored import collaborative_lists
+
+    os.makedirs(f"{workdir}/lists")
+    with open(f"{workdir}/lists/123", "w") as handle:
+        handle.write("101,null,102")
+    open(f"{workdir}/lists/456", "w").close()
+    lists = collaborative_lists(raw_list_files(spark, f"{workdir}/lists", "site"))
+    assert {r["user_id"]: list(r["items"]) for r in lists.collect()} == {"123": ["101", "102"], "456": []}
