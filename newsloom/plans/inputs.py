@@ -47,24 +47,35 @@ def collaborative(spark: SparkSession, root: str) -> DataFrame:
 
 
 class TasteInputs:
-    """The intermediate results of one taste run, built lazily and shared between outputs."""
+    """The intermediate results of one taste run, built lazily and shared between outputs.
+
+    With ``persist`` (the default) the few inputs that several outputs reuse are kept: the
+    window's clicks in their compact four-column form (never the raw lines), the one-row-per-
+    article feed summary and the merged histories.  Persisted data lost with an executor is
+    recomputed from the scans.  ``release`` drops them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = 4,
-                 persist: bool = False):
+                 persist: bool = True):
         self.spark, self.root, self.as_of, self.hours = spark, root, as_utc(as_of), hours
+        self.persist = persist
         lines = load(spark, root, "click_lines")
         classified = click_log.classify_lines(click_log.window_lines(lines, self.as_of, hours))
         versions, feed_rejects = feed.parse_feed(load(spark, root, "feed_lines"))
-        summary = feed.feed_summary(versions)
-        if persist:
-            classified = classified.persist()
-            summary = summary.persist()
-        self.classified = classified
-        self.clicks = click_log.clicks_from(classified)
+        self.clicks = self._keep(click_log.clicks_from(classified))
         self.click_rejects = click_log.rejects_from(classified)
         self.feed_rejects = feed_rejects
-        self.summary = summary
+        self.summary = self._keep(feed.feed_summary(versions))
         self.history_table = load(spark, root, "user_history")
+        self._merged = None
+        self._kept = [df for df in (self.clicks, self.summary) if persist]
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.persist() if self.persist else df
+
+    def release(self) -> None:
+        for df in self._kept:
+            df.unpersist()
 
     @property
     def active(self) -> DataFrame:
@@ -75,7 +86,11 @@ class TasteInputs:
 
     @property
     def merged(self) -> DataFrame:
-        return hist.merged_history(self.clicks, self.history_table)
+        if self._merged is None:
+            self._merged = self._keep(hist.merged_history(self.clicks, self.history_table))
+            if self.persist:
+                self._kept.append(self._merged)
+        return self._merged
 
     @property
     def dated_candidates(self) -> DataFrame:

@@ -85,7 +85,7 @@ def run_taste(spark: SparkSession, root: str, store: str, as_of: datetime | str
     Returns the run's outputs as DataFrames; ``lists`` is persisted.
     """
     as_of = as_utc(as_of)
-    inputs = TasteInputs(spark, root, as_of, hours, persist=True)
+    inputs = TasteInputs(spark, root, as_of, hours)
     VersionedTable(spark, f"{store}/rejects/click_lines").write(inputs.click_rejects, note="taste")
     VersionedTable(spark, f"{store}/rejects/feed_objects").write(inputs.feed_rejects, note="taste")
 
@@ -93,7 +93,7 @@ def run_taste(spark: SparkSession, root: str, store: str, as_of: datetime | str
     trending_table = VersionedTable(spark, f"{store}/trending")
     trending_table.write(replace_groups(trending_table.read(seed=trend.limit(0)), trend, ["tenant_id"]))
 
-    merged = inputs.merged.persist()
+    merged = inputs.merged
     history_table = VersionedTable(spark, f"{store}/history")
     current_history = history_table.read(seed=inputs.history_table)
     history_table.write(upsert(current_history, hist.history_update(inputs.clicks, current_history, as_of),
