@@ -141,3 +141,61 @@ def write_upsert(table: VersionedTable, updates: DataFrame, keys: Sequence[str],
 
 def stamp(df: DataFrame, as_of, source: str) -> DataFrame:
     return df.withColumn("updated_at", F.lit(as_of)).withColumn("source", F.lit(source))
+
+
+class PartitionedTable(VersionedTable):
+    """A versioned table whose versions share the partitions they do not change.
+
+    Each commit marker carries a manifest from partition value to the version folder holding
+    that partition's rows.  A write stores only the partitions it replaces; the others keep
+    pointing at earlier folders, so a micro-batch costs the partitions it touches, not the
+    table.  Dropping partitions (retention) only edits the manifest: no data is rewritten and
+    no file is deleted.  Partition values are compared as text.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_column: str):
+        super().__init__(spark, path)
+        self.partition_column = partition_column
+
+    def manifest(self) -> dict[str, str] | None:
+        commits = self.commits()
+        return dict(commits[-1].get("parts") or {}) if commits else None
+
+    def partitions(self) -> list[str]:
+        return sorted(self.manifest() or {})
+
+    def read(self, version: str | None = None, seed: DataFrame | None = None) -> DataFrame:
+        manifest = self.manifest() if version is None else next(
+            c.get("parts") or {} for c in self.commits() if c["version"] == version)
+        if manifest is None:
+            if seed is not None:
+                return seed
+            raise MissingTableError(f"no committed version in {self.path}")
+        folders = sorted(set(manifest.values()))
+        if not folders:
+            if seed is not None:
+                return seed.limit(0)
+            raise MissingTableError(f"{self.path} has no partitions")
+        rows = self.spark.read.parquet(*[self.version_path(f) for f in folders])
+        owner = F.regexp_extract(F.col("_metadata.file_path"), r"/data/([^/]+)/", 1)
+        keep = self.spark.createDataFrame(sorted(manifest.items()), "_part string, _owner string")
+        tagged = rows.withColumn("_part", F.col(self.partition_column).cast("string")).withColumn("_owner", owner)
+        # The manifest has one row per partition, so it is small enough to broadcast.
+        return tagged.join(F.broadcast(keep), ["_part", "_owner"], "left_semi").drop("_part", "_owner")
+
+    def write(self, df: DataFrame, note: str | None = None, drop: Sequence[str] = ()) -> str:
+        """Replace the partitions present in ``df`` whole, drop the ``drop`` partitions, commit."""
+        commits = self.commits()
+        manifest = self.manifest() or {}
+        sequence = int(commits[-1]["version"].split("-")[0]) + 1 if commits else 1
+        version = f"{sequence:010d}-{uuid.uuid4().hex[:8]}"
+        touched = [r[0] for r in df.select(F.col(self.partition_column).cast("string")).distinct().collect()]
+        if touched:
+            df.write.mode("errorifexists").parquet(self.version_path(version))
+        manifest.update({part: version for part in touched})
+        for part in drop:
+            manifest.pop(part, None)
+        record = {"version": version, "note": note, "parts": manifest}
+        self._publish(record)
+        self._known = commits + [record]
+        return version

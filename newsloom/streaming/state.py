@@ -17,7 +17,7 @@ from newsloom.functions.time import as_utc, in_hour_window
 from newsloom.operators import history as hist
 from newsloom.operators import popularity as pop
 from newsloom.plans.stores import HISTORY_KEY, store_trending
-from newsloom.sinks.store import VersionedTable, upsert
+from newsloom.sinks.store import PartitionedTable, VersionedTable, upsert
 from newsloom.sources import clicks as click_log
 from newsloom.streaming.sources import run_until_done
 
@@ -36,25 +36,36 @@ def _clicks(lines: DataFrame) -> DataFrame:
     return click_log.clicks_from(click_log.classify_lines(lines))
 
 
+def fold_counts(batch: DataFrame, table: PartitionedTable, tag: str) -> None:
+    """Replace the hour partitions a batch touches with their updated running totals."""
+    current = table.read(seed=batch.limit(0))
+    touched = current.join(batch.select("hour").distinct(), "hour", "left_semi").select(*current.columns)
+    table.write(upsert(touched, batch, COUNT_KEY), note=tag)
+
+
 def stream_hourly_counts(lines: DataFrame, store: str, checkpoint: str) -> None:
     """Running click counts per tenant, folder hour and article, late files included.
 
     The streaming aggregation keeps the totals in checkpointed state (no watermark: a file may
-    arrive long after its hour); each batch's changed totals replace their rows in the table.
+    arrive long after its hour); each batch's changed totals replace their rows in the table,
+    which is partitioned by hour so a batch rewrites only the hours it touched.
     """
     counts = (_clicks(lines).groupBy("tenant_id", F.col("ts").alias("hour"), "article_id")
               .agg(F.count(F.lit(1)).alias("clicks")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, store)
-        if _committed(table, batch_id):
-            return
-        current = table.read(seed=batch.limit(0))
-        table.write(upsert(current, batch, COUNT_KEY), note=_batch_tag(batch_id))
+        table = PartitionedTable(batch.sparkSession, store, "hour")
+        if not _committed(table, batch_id):
+            fold_counts(batch, table, _batch_tag(batch_id))
 
     run_until_done(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
 
 
+def _newest_hour(table: PartitionedTable):
+    parts = table.partitions()
+    return as_utc(max(parts)) if parts else None
+
+
 def stream_history(lines: DataFrame, stored: DataFrame, store: str, checkpoint: str) -> None:
     """Keep reader histories current while log files arrive in any order.
 
@@ -104,19 +115,29 @@ def recent_rows(lines: DataFrame) -> DataFrame:
 
 
 def stream_recent_clicks(lines: DataFrame, store: str, checkpoint: str, days: float = 2) -> None:
-    """Append arriving clicks and keep rows at or after the greatest hour seen minus ``days``."""
+    """Append arriving clicks and keep rows at or after the greatest hour seen minus ``days``.
+
+    The table is partitioned by folder hour: a batch rewrites only the hours it adds rows to,
+    and the purge drops whole expired hours from the table's manifest (the cutoff is a whole
+    number of hours before an hour, so it never splits a partition).
+    """
     spark = lines.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(spark, store)
+        table = PartitionedTable(spark, store, "hour")
         if _committed(table, batch_id):
             return
         rows = recent_rows(batch)
-        combined = table.read(seed=rows.limit(0)).unionByName(rows).persist()
-        newest = combined.agg(F.max("hour")).first()[0]
-        kept = combined if newest is None else combined.where(F.col("hour") >= F.lit(newest - timedelta(days=days)))
-        table.write(kept, note=_batch_tag(batch_id))
-        combined.unpersist()
+        hours = [as_utc(r[0]) for r in rows.select("hour").distinct().collect()]
+        seen = hours + ([_newest_hour(table)] if table.partitions() else [])
+        if not seen:
+            return
+        cutoff = max(seen) - timedelta(days=days)
+        current = table.read(seed=rows.limit(0))
+        touched = current.join(rows.select("hour").distinct(), "hour", "left_semi").select(*RECENT_COLUMNS)
+        kept = touched.unionByName(rows).where(F.col("hour") >= F.lit(cutoff))
+        expired = [p for p in table.partitions() if as_utc(p) < cutoff]
+        table.write(kept, note=_batch_tag(batch_id), drop=expired)
 
     run_until_done(lines.writeStream.foreachBatch(apply), checkpoint)
 
@@ -134,18 +155,17 @@ def stream_trending(lines: DataFrame, dates: DataFrame, store: str, checkpoint:
               .agg(F.count(F.lit(1)).alias("clicks")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        count_table = VersionedTable(spark, f"{store}/counts")
+        count_table = PartitionedTable(spark, f"{store}/counts", "hour")
         trending_table = VersionedTable(spark, f"{store}/trending")
         if _committed(trending_table, batch_id):
             return
         if not _committed(count_table, batch_id):
-            count_table.write(upsert(count_table.read(seed=batch.limit(0)), batch, COUNT_KEY),
-                              note=_batch_tag(batch_id))
-        totals = count_table.read()
-        newest = totals.agg(F.max("hour")).first()[0]
+            fold_counts(batch, count_table, _batch_tag(batch_id))
+        newest = _newest_hour(count_table)
         if newest is None:
             return
-        as_of = as_utc(newest) + timedelta(minutes=59, seconds=59)
+        totals = count_table.read()
+        as_of = newest + timedelta(minutes=59, seconds=59)
         window = totals.where(in_hour_window("hour", as_of, hours)) \
             .groupBy("tenant_id", "article_id").agg(F.sum("clicks").alias("clicks"))
         trend = pop.trending(pop.dated_counts(window, dates), as_of, days, k)

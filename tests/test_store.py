@@ -51,3 +51,18 @@ def test_replace_groups(spark):
     updates = spark.createDataFrame([("a", "9", "n")], SCHEMA)
     got = {tuple(r) for r in replace_groups(current, updates, ["tenant_id"]).collect()}
     assert got == {("a", "9", "n"), ("b", "1", "z")}
+
+
+def test_partitioned_versions_share_untouched_partitions(spark, workdir):
+    from newsloom.sinks.store import PartitionedTable
+
+    schema = "part string, key string, value int"
+    table = PartitionedTable(spark, f"{workdir}/p", "part")
+    first = table.write(spark.createDataFrame([("a", "k1", 1), ("b", "k1", 2), ("b", "k2", 3)], schema))
+    second = table.write(spark.createDataFrame([("b", "k1", 20), ("c", "k1", 4)], schema))
+    assert table.manifest() == {"a": first, "b": second, "c": second}
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", "k1", 1), ("b", "k1", 20), ("c", "k1", 4)]
+    table.write(spark.createDataFrame([], schema), drop=["a"])
+    fresh = PartitionedTable(spark, f"{workdir}/p", "part")
+    assert sorted(tuple(r) for r in fresh.read().collect()) == [("b", "k1", 20), ("c", "k1", 4)]
+    assert sorted(tuple(r) for r in fresh.read(first).collect()) == [("a", "k1", 1), ("b", "k1", 2), ("b", "k2", 3)]

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from newsloom.operators import documents as docs
-from newsloom.sinks.store import VersionedTable
+from newsloom.sinks.store import PartitionedTable
 from newsloom.streaming.documents import (read_click_documents, read_search_index, stream_click_documents,
                                           stream_search_index)
 from newsloom.streaming.sources import raw_log_stream
@@ -55,7 +55,7 @@ def test_running_counts_include_late_files(spark, workdir):
     land(f"{workdir}/in", LATE)
     stream_hourly_counts(raw_log_stream(spark, f"{workdir}/in", 1), f"{workdir}/counts", f"{workdir}/ck")
     got = {(r["hour"].day, r["hour"].hour, r["article_id"]): r["clicks"]
-           for r in VersionedTable(spark, f"{workdir}/counts").read().collect()}
+           for r in PartitionedTable(spark, f"{workdir}/counts", "hour").read().collect()}
     assert got == {(9, 22, "101"): 1, (9, 22, "102"): 1, (9, 23, "101"): 2, (7, 1, "104"): 1}
 
 
@@ -63,7 +63,7 @@ def test_recent_clicks_keep_two_days(spark, workdir):
     land(f"{workdir}/in", FILES)
     land(f"{workdir}/in", LATE)
     stream_recent_clicks(raw_log_stream(spark, f"{workdir}/in"), f"{workdir}/recent", f"{workdir}/ck")
-    rows = VersionedTable(spark, f"{workdir}/recent").read()
+    rows = PartitionedTable(spark, f"{workdir}/recent", "hour").read()
     assert rows.count() == 4
     assert rows.where(F.col("category") == "sport").count() == 1
     assert rows.where(F.col("category") == "None").count() == 3
