@@ -78,6 +78,7 @@ def hybrid_recommendations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     records = lists.withColumn("updated_at", F.lit(as_of)).withColumn("source", F.lit("hybrid"))
     table = VersionedTable(spark, f"{store}/recommendations")
     table.write(upsert(table.read(seed=records.limit(0)), records, KEY))
+    inputs.release()
     return lists
 
 

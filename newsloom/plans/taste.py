@@ -116,7 +116,10 @@ def taste_recommendations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, h
     given.
     """
     store = store or scratch_dir(spark, "taste-store")
-    return run_taste(spark, root, store, as_of, hours)["lists"]
+    run = run_taste(spark, root, store, as_of, hours)
+    run["inputs"].release()
+    run["trending"].unpersist()
+    return run["lists"]
 
 
 # Reference SQL --------------------------------------------------------------------------------
