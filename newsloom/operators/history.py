@@ -75,12 +75,12 @@ def history_update(clicks: DataFrame, stored: DataFrame, as_of, source: str = "h
     Same result as ``history_records(merged_history(clicks, stored), as_of)`` with fewer shuffles:
     the clicks are reduced to one sorted array per reader and joined once with the stored record;
     ``array_except`` keeps the stored items not yet listed, in stored order, each once.
+    ``stored`` must hold one record per reader (collapse copies once, when seeding a store).
     """
     latest = clicks.groupBy(*KEY, "article_id").agg(F.max("ts").alias("last_ts"))
     ordered = F.array_sort(F.collect_list(F.struct((-F.unix_micros("last_ts")).alias("age"), "article_id")))
     new = latest.groupBy(*KEY).agg(F.transform(ordered, lambda x: x["article_id"]).alias("_new"))
-    records = stored.select(*KEY, "history").dropDuplicates(KEY)
-    joined = new.join(records, KEY, "left")
+    joined = new.join(stored.select(*KEY, "history"), KEY, "left")
     kept = F.array_except(comma_items(F.col("history")), F.col("_new"))
     stamp = as_of if isinstance(as_of, Column) else F.lit(as_of)
     return joined.select(*KEY, F.array_join(F.concat(F.col("_new"), kept), ",").alias("history"),

@@ -95,7 +95,7 @@ def run_taste(spark: SparkSession, root: str, store: str, as_of: datetime | str
 
     merged = inputs.merged
     history_table = VersionedTable(spark, f"{store}/history")
-    current_history = history_table.read(seed=inputs.history_table)
+    current_history = history_table.read(seed=inputs.history_table.dropDuplicates(["tenant_id", "user_id"]))
     history_table.write(upsert(current_history, hist.history_update(inputs.clicks, current_history, as_of),
                                ["tenant_id", "user_id"]))
 
