@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions.time import days_before
+from newsloom.functions.time import as_utc, days_before
 
 
 def article_counts(clicks: DataFrame) -> DataFrame:
@@ -87,15 +87,13 @@ def hourly_volume(lines: DataFrame, clicks_flag: str = "is_click") -> DataFrame:
                  F.count(F.when(F.col(clicks_flag), F.lit(1))).alias("clicks")))
 
 
-def runs_covering(hour_col: str, first, last, every_hours: int, hours: int) -> "F.Column":
+def runs_covering(hour_col: str, first, last, every_hours: int, hours: int) -> Column:
     """Scheduled run times whose ``hours``-long window contains the folder hour.
 
     Runs are at ``first + n * every_hours`` up to ``last``; a run at ``r`` reads the folders from
     ``r - (hours - 1) h`` to ``r`` (runs are on the hour).  The result is a small array per row,
     so replays become an equi-keyed aggregation instead of one job per run.
     """
-    from newsloom.functions.time import as_utc
-
     first, last = as_utc(first), as_utc(last)
     step = every_hours * 3600
     origin = int(first.timestamp())

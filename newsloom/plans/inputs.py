@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.functions.time import as_utc
+from newsloom.functions.time import as_utc, hour_window
 from newsloom.operators import history as hist
 from newsloom.operators import popularity as pop
 from newsloom.operators import ranking, taste
@@ -113,8 +113,6 @@ def sql_time(value) -> str:
 
 
 def sql_window(as_of=DEFAULT_AS_OF, hours: int | None = 4, column: str = "hour") -> str:
-    from newsloom.functions.time import hour_window
-
     if hours is None:
         return "TRUE"
     start, end = hour_window(as_of, hours)

@@ -189,10 +189,11 @@ class PartitionedTable(VersionedTable):
         manifest = self.manifest() or {}
         sequence = int(commits[-1]["version"].split("-")[0]) + 1 if commits else 1
         version = f"{sequence:010d}-{uuid.uuid4().hex[:8]}"
-        touched = [r[0] for r in df.select(F.col(self.partition_column).cast("string")).distinct().collect()]
-        if touched:
-            df.write.mode("errorifexists").parquet(self.version_path(version))
-        manifest.update({part: version for part in touched})
+        # Write first, then list the partitions from the written files (one column, no recompute).
+        df.write.mode("errorifexists").parquet(self.version_path(version))
+        written = self.spark.read.parquet(self.version_path(version)).select(
+            F.col(self.partition_column).cast("string")).distinct()
+        manifest.update({r[0]: version for r in written.collect()})
         for part in drop:
             manifest.pop(part, None)
         record = {"version": version, "note": note, "parts": manifest}
