@@ -135,6 +135,16 @@ def recent_click_retention(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     return table.read()
 
 
+def recent_click_volume(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: float = 2) -> DataFrame:
+    """Rows of the recent-click table per tenant, and how many the daily purge would keep.
+
+    One pass with a conditional count; the size check that goes with the purge.
+    """
+    cutoff = F.lit(days_before(as_of, days))
+    return (load(spark, root, "recent_clicks").groupBy("tenant_id")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("updated") >= cutoff, F.lit(1))).alias("kept")))
+
+
 # Reference SQL --------------------------------------------------------------------------------
 
 
@@ -168,3 +178,8 @@ SELECT tenant_id, article_id, count(*) AS clicks FROM ({NUMERIC_ARTICLE_CLICKS_S
 
 RECENT_CLICK_RETENTION_SQL = f"""
 SELECT * FROM recent_clicks WHERE updated >= {sql_time(DEFAULT_AS_OF)} - INTERVAL 2 DAY"""
+
+RECENT_CLICK_VOLUME_SQL = f"""
+SELECT tenant_id, count(*) AS rows,
+       count(*) FILTER (WHERE updated >= {sql_time(DEFAULT_AS_OF)} - INTERVAL 2 DAY) AS kept
+FROM recent_clicks GROUP BY tenant_id"""
