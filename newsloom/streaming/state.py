@@ -66,37 +66,55 @@ def _newest_hour(table: PartitionedTable):
     return as_utc(max(parts)) if parts else None
 
 
-def stream_history(lines: DataFrame, stored: DataFrame, store: str, checkpoint: str) -> None:
+def reader_bucket(buckets: int):
+    """Bucket of a reader: a hash of tenant and reader id, so one reader's rows stay together."""
+    return F.pmod(F.xxhash64("tenant_id", "user_id"), F.lit(buckets)).cast("int")
+
+
+def stream_history(lines: DataFrame, stored: DataFrame, store: str, checkpoint: str, buckets: int = 64) -> None:
     """Keep reader histories current while log files arrive in any order.
 
     State: ``<store>/clicks`` holds each reader's latest click hour per article.  A batch folds
     its clicks in with ``max``, which is order-independent and idempotent, then rebuilds the
     history of the readers it touched from that state and the originally stored history, and
-    upserts their records into ``<store>/history``.
+    upserts their records into ``<store>/history``.  Both tables are partitioned by a hash bucket
+    of the reader, so a batch rewrites only the buckets of the readers it touched; the first
+    batch commits the whole stored history once.
     """
     spark = lines.sparkSession
-    seed = stored.dropDuplicates(HISTORY_KEY)
+    seed = stored.dropDuplicates(HISTORY_KEY).withColumn("bucket", reader_bucket(buckets))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        clicks_table = VersionedTable(spark, f"{store}/clicks")
-        history_table = VersionedTable(spark, f"{store}/history")
+        clicks_table = PartitionedTable(spark, f"{store}/clicks", "bucket")
+        history_table = PartitionedTable(spark, f"{store}/history", "bucket")
         if _committed(history_table, batch_id):
             return
-        new = (_clicks(batch).groupBy("tenant_id", "user_id", "article_id").agg(F.max("ts").alias("ts")))
+        new = (_clicks(batch).groupBy("tenant_id", "user_id", "article_id").agg(F.max("ts").alias("ts"))
+               .withColumn("bucket", reader_bucket(buckets)))
+        touched_buckets = new.select("bucket").distinct()
         if not _committed(clicks_table, batch_id):
             current = clicks_table.read(seed=new.limit(0))
-            folded = (current.unionByName(new).groupBy("tenant_id", "user_id", "article_id")
-                      .agg(F.max("ts").alias("ts")))
+            folded = (current.join(touched_buckets, "bucket", "left_semi").select(*new.columns).unionByName(new)
+                      .groupBy("tenant_id", "user_id", "article_id", "bucket").agg(F.max("ts").alias("ts"))
+                      .select(*new.columns))
             clicks_table.write(folded, note=_batch_tag(batch_id))
+        if history_table.manifest() is None:
+            history_table.write(seed, note="stored history")
         touched = new.select(*HISTORY_KEY).distinct()
         state = clicks_table.read().join(touched, HISTORY_KEY, "left_semi")
-        records = hist.history_update(state, seed, F.current_timestamp())
-        current = history_table.read(seed=seed)
+        records = (hist.history_update(state, seed, F.current_timestamp())
+                   .withColumn("bucket", reader_bucket(buckets)))
+        current = history_table.read().join(touched_buckets, "bucket", "left_semi").select(*seed.columns)
         history_table.write(upsert(current, records, HISTORY_KEY), note=_batch_tag(batch_id))
 
     run_until_done(lines.writeStream.foreachBatch(apply), checkpoint)
 
 
+def read_history(spark: SparkSession, store: str) -> DataFrame:
+    """The streamed history table, without its bucket column."""
+    return PartitionedTable(spark, f"{store}/history", "bucket").read().drop("bucket")
+
+
 RECENT_COLUMNS = ("tenant_id", "user_id", "article_id", "category", "added", "hour")
 
 
