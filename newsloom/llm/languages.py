@@ -57,6 +57,7 @@ class Letters:
     sizes: np.ndarray
     triples: np.ndarray
     scripts: np.ndarray
+    codes: np.ndarray
 
     @classmethod
     def read(cls, texts: list[str | None]) -> Letters:
@@ -72,7 +73,7 @@ class Letters:
         # A text's own end is the first line end past its length; small letters can differ in number.
         lengths = np.array([len((t or "").lower()) + 1 for t in texts])
         return cls(np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths)])), starts, stops - starts,
-                   (triples >> np.uint32(16)).astype(np.int32), script[starts] - 1)
+                   (triples >> np.uint32(16)).astype(np.int32), script[starts] - 1, codes)
 
 
 @dataclass
