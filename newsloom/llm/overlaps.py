@@ -4,8 +4,8 @@ Two documents link when the Jaccard similarity of their n-gram sets reaches a th
 
 1. Equal sets are joined into one.  N-grams get a global order, rarest first, from counts of hashed
    n-grams (a table of fixed size, so at worst a rare n-gram counts as common).
-2. Similar sets must share one of their few rarest n-grams.  Sets that do, directly or through others,
-   form a cluster; all possible links lie inside clusters.
+2. Similar sets must share several of their few rarest n-grams (how many follows from their sizes).  Sets that do,
+   directly or through others, form a cluster; all possible links lie inside clusters.
 3. The sets of a cluster are stored in a prefix tree, commonest n-gram first, so near copies share long
    paths.  Each set walks down the tree; the overlap with a path is counted once for all sets below it, and
    a branch is cut when what remains of the set or of the branch cannot bring the overlap to the threshold,
@@ -83,6 +83,14 @@ def _common(docs: DataFrame, width: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(bytes(r.counts), np.uint32) for r in sorted(rows, key=lambda r: r.chunk)])
 
 
+def _shared_least(n: int, percent: int) -> int:
+    """How many of its rarest n-grams a set of ``n`` must share with a similar one.
+
+    The rarest ``n - least overlap + k`` n-grams of two similar sets have at least ``k`` in common.
+    """
+    return 1 + (n * (100 - percent) // 100) // 2
+
+
 def _with_sets(docs: DataFrame, width: int, percent: int, keep: list[str]) -> DataFrame:
     """Size and key of every document's set, and its rarest n-grams: any similar set holds one of them as well."""
     shared = docs.sparkSession.sparkContext.broadcast(_common(docs, width))
@@ -91,18 +99,20 @@ def _with_sets(docs: DataFrame, width: int, percent: int, keep: list[str]) -> Da
         common = shared.value
         grams, first = _ngrams(column, width)
         sizes, keys, rare = np.zeros(len(column), np.int64), np.zeros(len(column), np.int64), []
+        least = np.zeros(len(column), np.int32)
         for i, (a, b) in enumerate(zip(first, first[1:])):
             own = np.unique(grams[a:b])
             sizes[i] = n = len(own)
             if n:
                 keys[i] = mix(np.array([mix(own).sum() + np.uint64(n)], np.uint64)).view(np.int64)[0]
+                least[i] = _shared_least(n, percent)
                 order = (common[own & np.uint64(_BUCKETS - 1)].astype(np.uint64) << np.uint64(32)) | (own >> np.uint64(32))
-                own = own[np.argsort(order, kind="stable")[:n - -(-n * percent // 100) + 1]]
+                own = own[np.argsort(order, kind="stable")[:n - -(-n * percent // 100) + least[i]]]
             rare.append(own.view(np.int64))
         ends = np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)
-        return [sizes, keys, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare)))]
+        return [sizes, keys, least, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare)))]
 
-    return with_text_columns(docs, describe, "n_ngrams bigint, set_key bigint, rare array<bigint>", keep)
+    return with_text_columns(docs, describe, "n_ngrams bigint, set_key bigint, least int, rare array<bigint>", keep)
 
 
 class PrefixTree:
@@ -212,6 +222,28 @@ def _sent(table: DataFrame, most: int = 1_000_000) -> DataFrame:
     return F.broadcast(table) if table.count() <= most else table
 
 
+def _candidates(sets: DataFrame, most: int = 64) -> DataFrame:
+    """Pairs of sets that connect all sets which may be similar.
+
+    An n-gram held by up to ``most`` sets votes for each pair of them, and pairs with enough votes stay.  All holders of
+    a more frequent one are connected with the first of them, whatever their other votes.
+    """
+    held = sets.select("set_key", "least", F.explode("rare").alias("gram"))
+    shared = (held.groupBy("gram").agg(F.min("set_key").alias("low"), F.count(F.lit(1)).alias("holders"))
+              .where("holders > 1"))
+    near = held.join(shared, "gram")
+    often = (near.where((F.col("holders") > most) & (F.col("set_key") != F.col("low")))
+             .select(F.col("set_key").alias("src"), F.col("low").alias("dst")).distinct())
+    ends = F.array_sort(F.collect_list(F.struct("set_key", "least")))
+    pairs = (near.where(F.col("holders") <= most).groupBy("gram").agg(ends.alias("sets"))
+             .select("sets", F.posexplode("sets").alias("at", "a"))
+             .select("a", F.explode(F.slice("sets", F.col("at") + 2, F.size("sets"))).alias("b")))
+    voted = (pairs.groupBy(F.col("a.set_key").alias("src"), F.col("b.set_key").alias("dst"))
+             .agg(F.count(F.lit(1)).alias("votes"), F.min(F.least("a.least", "b.least")).alias("least"))
+             .where("votes >= least").select("src", "dst"))
+    return often.unionByName(voted)
+
+
 def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80,
                  block: int = 2_000_000) -> DataFrame:
     """``key, row_key, n_ngrams, group_key``: documents with equal ``group_key`` are linked, directly or through others.
@@ -227,16 +259,13 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", width
 
     distinct = scratch_dir(spark, "distinct-sets")
     (stored.where("n_ngrams > 0").groupBy("set_key")
-     .agg(F.min("row_key").alias("row_key"), F.first("n_ngrams").alias("n"), F.first("rare").alias("rare"))
+     .agg(F.min("row_key").alias("row_key"), F.first("n_ngrams").alias("n"), F.first("least").alias("least"), F.first("rare").alias("rare"))
      .write.parquet(distinct))
     sets = spark.read.parquet(distinct)
-    held = sets.select("set_key", F.explode("rare").alias("gram"))
-    shared = (held.groupBy("gram").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
-              .where("low < high").select("gram", "low"))
-    near = held.join(shared, "gram").where("set_key != low").select(F.col("set_key").alias("src"), F.col("low").alias("dst"))
+    near = _candidates(sets)
 
     members = scratch_dir(spark, "clusters")
-    _components(near.distinct()).join(sets.select("set_key", "row_key", "n"), "set_key").write.parquet(members)
+    _components(near).join(sets.select("set_key", "row_key", "n"), "set_key").write.parquet(members)
     members = spark.read.parquet(members)
     sizes = members.groupBy("component").agg(F.sum("n").alias("total"))
     tasks = 1 + (sizes.agg(F.sum("total")).first()[0] or 0) // block
