@@ -212,7 +212,9 @@ def _link(width: int, percent: int):
 
 def _components(edges: DataFrame) -> DataFrame:
     """``set_key, component`` for every set with a link."""
-    edges = edges.select(F.lit(0).alias("tenant_id"), "src", "dst")
+    path = scratch_dir(edges.sparkSession, "edges")  # the search reads its edges several times
+    edges.select(F.lit(0).alias("tenant_id"), "src", "dst").write.parquet(path)
+    edges = edges.sparkSession.read.parquet(path)
     ends = edges.select("tenant_id", F.explode(F.array("src", "dst")).alias("id")).distinct()
     return connected_components(ends, edges).select(F.col("article_id").alias("set_key"), "component")
 
