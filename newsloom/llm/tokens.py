@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +37,8 @@ PARQUET = {
     "parquet.enable.dictionary#tokens.list.element": "true",
 }
 
-#: White space next to a blank: such texts are cut where a blank follows something visible.
-_ADJACENT, _CUT = re.compile(r"\s | \s| \Z"), re.compile(r"(?<=\S)(?= )")
+#: White space other than blanks and line ends; and where a text can be cut: before a blank that follows something visible.
+_UNUSUAL, _CUT = re.compile(r"[^\S \n]"), re.compile(r"(?<=\S)(?= )")
 #: A plain word, perhaps followed by punctuation.  The tokenizer splits it the same way.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!\"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~]*)")
 
@@ -56,43 +57,49 @@ class WordEncoder:
         with open(path, encoding="utf-8") as file:
             self.tokenizer = Tokenizer.from_str(file.read())
         self.known: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
+        self.line_end = self.whole("\n")
         self.most = most
         # The stand-ins that byte-level tokenizers use for the bytes of letters outside ASCII.
         self.letters = {b: self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(b))[0][0]
                         for b in range(0xC0, 0x100) if b not in (0xD7, 0xF7)}
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a run of letters or of punctuation, written in the tokenizer's own letters."""
+        return array("i", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
 
     def _learn(self, word: str) -> bytes:
         """Ids of a blank and ``word``."""
         plain = _PLAIN.fullmatch(word)
-        if plain and not plain[2]:
-            ids = [t.id for t in self.tokenizer.model.tokenize("Ġ" + word.translate(self.letters))]
-            found = np.array(ids, np.int32).tobytes()
-        elif plain:
-            found = self[plain[1]] + np.array([t.id for t in self.tokenizer.model.tokenize(plain[2])], np.int32).tobytes()
+        if plain:
+            letters, marks = plain.groups()
+            found = self.known.get(letters) or self._piece("Ġ" + (letters if letters.isascii() else letters.translate(self.letters)))
+            if marks:
+                found += self.marks.get(marks) or self.marks.setdefault(marks, self._piece(marks))
         else:
-            found = self.whole(" " + word)
+            first, line, rest = word.partition("\n")
+            head, tail = _PLAIN.fullmatch(first), _PLAIN.fullmatch(rest)
+            if not (head and tail):
+                return self.whole(" " + word)
+            found = (self.known.get(first) or self._learn(first)) + self.line_end + self._piece(tail[1].translate(self.letters))
+            return found + (self._piece(tail[2]) if tail[2] else b"")
         if len(self.known) >= self.most:
             self.known.clear()
         self.known[word] = found
         return found
 
-    def __getitem__(self, word: str) -> bytes:
-        return self.known.get(word) or self._learn(word)
-
     def encode(self, text: str) -> bytes:
         """All ids of ``text`` as 32-bit integers."""
         if not text:
             return b""
-        if _ADJACENT.search(text):
-            first, *words = _CUT.split(text)
-            return self.whole(first) + b"".join(
-                self[w[1:]] if not w[1:2].isspace() and len(w) > 1 else self.whole(w) for w in words)
+        if "  " in text or " \n" in text or "\n " in text or text[-1] == " " or _UNUSUAL.search(text):
+            return b"".join(map(self.whole, _CUT.split(text)))
         first, *words = text.split(" ")
-        known = self.known.get
-        return (self.whole(first) if first else b"") + b"".join([known(w) or self._learn(w) for w in words])
+        known, learn = self.known.get, self._learn
+        return (self.whole(first) if first else b"") + b"".join([known(w) or learn(w) for w in words])
 
 
 _encoders: dict[str, WordEncoder] = {}
