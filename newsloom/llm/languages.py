@@ -88,11 +88,11 @@ class LanguageModel:
         counts = np.ones((_TRIPLES, len(names)))
         scripts = np.zeros((len(SCRIPT_NAMES), len(names)))
         for i, name in enumerate(names):
-            letters = Letters.read([t for t, lang in zip(texts, languages) if lang == name])
-            inside = np.repeat(letters.starts, letters.sizes)
-            inside += np.arange(len(inside)) - np.repeat(np.cumsum(letters.sizes) - letters.sizes, letters.sizes)
-            counts[:, i] += np.bincount(letters.triples[inside], minlength=_TRIPLES)
-            scripts[:, i] = np.bincount(letters.scripts, letters.sizes, len(SCRIPT_NAMES))
+            own = [t for t, lang in zip(texts, languages) if lang == name]
+            for low in range(0, len(own), 100):
+                letters = Letters.read(own[low:low + 100])
+                counts[:, i] += np.bincount(letters.triples[letters.codes > 0], minlength=_TRIPLES)
+                scripts[:, i] += np.bincount(letters.scripts, letters.sizes, len(SCRIPT_NAMES))
         used = scripts >= 0.01 * np.maximum(1, scripts.sum(0))
         used[~used.any(1)] = True  # a script that no language uses rules none out
         return cls(names, np.log(counts / counts.sum(0)).astype(np.float32), used)
@@ -146,10 +146,13 @@ def fit_languages(docs: DataFrame, rows: int = 4000, text: str = "text", lang: s
 
     Texts of more than ``longest`` characters are not used for fitting, which bounds the sample.
     """
-    sample = (docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull() & (F.length(text) <= longest))
-              .select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(order, text).alias("at"))
-              .orderBy("at").limit(rows).toPandas())
-    return LanguageModel.fit(sample.text.tolist(), sample.lang.tolist()) if len(sample) else None
+    labelled = (docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull() & (F.length(text) <= longest))
+                .select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(order, text).alias("at")))
+    last = labelled.select("at").distinct().orderBy("at").limit(rows).agg(F.max("at")).first()[0]
+    if last is None:
+        return None
+    sample = labelled.where(F.col("at") <= last).dropDuplicates(["at"]).toPandas()
+    return LanguageModel.fit(sample.text.tolist(), sample.lang.tolist())
 
 
 def label_languages(docs: DataFrame, model: LanguageModel | None, keep: list[str], text: str = "text",
