@@ -98,12 +98,11 @@ class ToxicityModel:
     def fit(cls, texts: list[str], toxic: np.ndarray, languages: list[str | None], size: int = 8, filters: int = 4,
             epochs: int = 8, seed: int = 1) -> ToxicityModel:
         rng = np.random.default_rng(seed)
-        letters = Letters.read(texts)
-        keys = np.concatenate(_word_keys(letters))
-        text_of = np.tile(np.repeat(np.arange(len(texts)), np.diff(letters.first)), 2)
-        known, at = np.unique(keys, return_inverse=True)
-        pairs = np.unique(at * len(texts) + text_of)  # each word once for a text
-        word, text = np.divmod(pairs, len(texts))
+        words_of = [np.stack(_word_keys(x), axis=1) for x in (Letters.read([t]) for t in texts)]
+        first = np.cumsum([0, *map(len, words_of)])
+        once = [np.unique(x) for x in words_of]  # each word once for a text
+        known, word = np.unique(np.concatenate(once), return_inverse=True)
+        text = np.repeat(np.arange(len(texts)), [len(x) for x in once])
         kept_out = rng.random(len(texts)) < 0.2
         bad = np.bincount(word, toxic[text] * ~kept_out[text], len(known))
         good = np.bincount(word, (1 - toxic[text]) * ~kept_out[text], len(known))
@@ -118,13 +117,13 @@ class ToxicityModel:
         model = cls(Vocabulary.of(known[often], (bad + good)[often]), words, layers, np.zeros(filters * len(WIDTHS)),
                     np.append(np.full(filters * len(WIDTHS), 0.5), -1.0),
                     LanguageModel.fit(*map(list, zip(*known_langs))) if known_langs else None)
-        rows = np.stack([model.vocabulary.find(k) for k in _word_keys(letters)], axis=1)
-        used = np.flatnonzero(~kept_out & (np.diff(letters.first) > 0))
+        rows = np.concatenate([model.vocabulary.find(x).astype(np.int32) for x in words_of])
+        used = np.flatnonzero(~kept_out & (np.diff(first) > 0))
         balance = np.where(toxic == 1, (1 - toxic).sum(), toxic.sum()) / len(toxic)
         for _ in range(epochs):
             for batch in np.array_split(rng.permutation(used), max(1, len(used) // 32)):
-                model._train(rows, letters.first, batch, toxic, balance)
-        model._calibrate(letters, toxic, kept_out)
+                model._train(rows, first, batch, toxic, balance)
+        model._calibrate([t for t, out in zip(texts, kept_out) if out], toxic[kept_out])
         return model
 
     def _step(self, name: str, value: np.ndarray, slope: np.ndarray, rate: float = 0.05) -> None:
@@ -189,12 +188,14 @@ class ToxicityModel:
         best = (sums[letters.first[1:]] - sums[letters.first[:-1]]).argmax(axis=1)
         return [self.languages.names[i] for i in best]
 
-    def _calibrate(self, letters: Letters, toxic: np.ndarray, kept_out: np.ndarray, least: int = 5) -> None:
-        """Thresholds with the fewest errors on the texts kept out; a language with few of them takes the common one."""
-        logits, langs = self.logits(letters), np.array(self._languages(letters), dtype=object)
-        self.threshold = _best_cut(logits[kept_out], toxic[kept_out], 0.0)
+    def _calibrate(self, texts: list[str], toxic: np.ndarray, least: int = 5) -> None:
+        """Thresholds with the fewest errors on texts kept out of training; a language with few of them takes the common one."""
+        parts = [Letters.read([t]) for t in texts]
+        logits = np.concatenate([np.empty(0), *map(self.logits, parts)])
+        langs = np.array([self._languages(x)[0] for x in parts], dtype=object)
+        self.threshold = _best_cut(logits, toxic, 0.0)
         for lang in {x for x in langs if x}:
-            own = kept_out & (langs == lang)
+            own = langs == lang
             if min(toxic[own].sum(), (1 - toxic[own]).sum()) >= least:
                 self.thresholds[lang] = _best_cut(logits[own], toxic[own], self.threshold)
         self.steps = {}
@@ -217,7 +218,7 @@ def _best_cut(logits: np.ndarray, toxic: np.ndarray, default: float) -> float:
     return float(value[at] + value[at + 1]) / 2
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 3000, key: str = "doc_id", text: str = "text",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 1500, key: str = "doc_id", text: str = "text",
                  lang: str = "lang", label: str = "toxic", longest: int = 200_000) -> ToxicityModel | None:
     """Fit a classifier on at most ``rows`` toxic and ``2 * rows`` other documents, chosen by a hash of their id.
 
@@ -229,7 +230,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 3000, key: str
               .unionByName(marked.where("toxic = 0").orderBy(order).limit(2 * rows)))
     sample = (docs.select(F.col(key), F.col(text).alias("text"), F.col(lang).alias("lang"))
               .where(F.col("text").isNotNull() & (F.length("text") <= longest))
-              .join(F.broadcast(chosen), key).orderBy(order, F.xxhash64("text")).limit(4 * rows).toPandas())
+              .join(F.broadcast(chosen), key).dropDuplicates([key]).toPandas())
     toxic = sample.toxic.to_numpy(np.int64)
     if not 0 < toxic.sum() < len(toxic):
         return None
