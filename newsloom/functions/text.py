@@ -36,7 +36,7 @@ def comma_items(col: Column) -> Column:
 
 
 def is_decimal_digits(col: Column) -> Column:
-    return col.rlike(r"^[0-9]+$")
+    return col.rlike(r"\A[0-9]+\z")
 
 
 def canonical_integer(col: Column, max_value: int | None = None) -> Column:

@@ -60,8 +60,15 @@ def run_times(first: datetime | str, last: datetime | str, every_hours: int) ->
     return runs
 
 
+#: Timestamps hold microseconds in 64 bits.
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
+
+
 def epoch_millis_text(text: Column) -> Column:
-    """Epoch milliseconds written as decimal digits to a timestamp; 0, junk or NULL give NULL."""
-    digits = text.rlike(r"^[0-9]{1,15}$")
-    millis = F.when(digits, text.cast("bigint"))
+    """Epoch milliseconds written as a decimal number to a timestamp.
+
+    0, junk, NULL and numbers beyond the range of timestamps give NULL.
+    """
+    number = F.when(text.rlike(r"\A[0-9]+([.][0-9]+)?\z"), text.try_cast("decimal(38,6)"))
+    millis = F.when(number <= MAX_EPOCH_MILLIS, F.floor(number).cast("bigint"))
     return F.when(millis != 0, F.timestamp_millis(millis))

@@ -29,7 +29,7 @@ def article_dates(summary: DataFrame) -> DataFrame:
 
 def active_article_dates(clicks: DataFrame, dates: DataFrame) -> DataFrame:
     """Dates of the articles that were clicked in the window and have a feed row."""
-    clicked = clicks.select("tenant_id", "article_id")
+    clicked = clicks.select("tenant_id", "article_id").distinct()  # combined before the shuffle
     return dates.join(clicked, ["tenant_id", "article_id"], "left_semi")
 
 

@@ -93,9 +93,9 @@ def run_taste(spark: SparkSession, root: str, store: str, as_of: datetime | str
     trending_table = VersionedTable(spark, f"{store}/trending")
     trending_table.write(replace_groups(trending_table.read(seed=trend.limit(0)), trend, ["tenant_id"]))
 
-    merged = inputs.merged
     history_table = VersionedTable(spark, f"{store}/history")
     current_history = history_table.read(seed=inputs.history_table.dropDuplicates(["tenant_id", "user_id"]))
+    merged = hist.merged_history(inputs.clicks, current_history).persist()
     history_table.write(upsert(current_history, hist.history_update(inputs.clicks, current_history, as_of),
                                ["tenant_id", "user_id"]))
 
@@ -119,6 +119,7 @@ def taste_recommendations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, h
     run = run_taste(spark, root, store, as_of, hours)
     run["inputs"].release()
     run["trending"].unpersist()
+    run["merged"].unpersist()
     return run["lists"]
 
 

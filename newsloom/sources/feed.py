@@ -18,9 +18,8 @@ from newsloom.functions.time import epoch_millis_text
 
 OBJECT_PATTERN = r"\{[^}]*\}"
 
-# A string prefix ``u`` is dropped when it follows the start of a value or key (white space,
-# ``{``, ``[``, ``,`` or ``:``) and directly precedes a quote.
-REPR_PREFIX_PATTERN = r"""([\s{\[,:])u(['"])"""
+# A whole quoted string with the prefix ``u`` it may have; an id that ends in ``u`` lies inside its quotes.
+REPR_PREFIX_PATTERN = r"""u?("[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+')"""
 
 # Declared feed object schema; every value is read as text and typed afterwards.
 FEED_OBJECT_SCHEMA = StructType([
@@ -38,7 +37,7 @@ def object_texts(lines: DataFrame) -> DataFrame:
 
 
 def _typed(objects: DataFrame) -> DataFrame:
-    json_text = F.regexp_replace("object_text", REPR_PREFIX_PATTERN, "$1$2")
+    json_text = F.regexp_replace("object_text", REPR_PREFIX_PATTERN, "$1")
     return objects.withColumn("_o", F.from_json(json_text, FEED_OBJECT_SCHEMA))
 
 

@@ -8,11 +8,12 @@ the last batch it planned.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import is_decimal_digits
 from newsloom.functions.time import as_utc, in_hour_window
 from newsloom.operators import history as hist
 from newsloom.operators import popularity as pop
@@ -36,6 +37,11 @@ def _clicks(lines: DataFrame) -> DataFrame:
     return click_log.clicks_from(click_log.classify_lines(lines))
 
 
+def _consume(batch: DataFrame) -> None:
+    """Run a batch without using its rows: a stream with state must finish every batch, also one stored before."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def fold_counts(batch: DataFrame, table: PartitionedTable, tag: str) -> None:
     """Replace the hour partitions a batch touches with their updated running totals."""
     current = table.read(seed=batch.limit(0))
@@ -55,7 +61,9 @@ def stream_hourly_counts(lines: DataFrame, store: str, checkpoint: str) -> None:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table = PartitionedTable(batch.sparkSession, store, "hour")
-        if not _committed(table, batch_id):
+        if _committed(table, batch_id):
+            _consume(batch)
+        else:
             fold_counts(batch, table, _batch_tag(batch_id))
 
     run_until_done(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
@@ -127,7 +135,7 @@ def recent_rows(lines: DataFrame) -> DataFrame:
         "tenant_id", F.col("_user").alias("user_id"), F.col("_article").alias("article_id"),
         F.when(F.coalesce(category, F.lit("")) == "", F.lit("None")).otherwise(F.substring(category, 1, 50))
         .alias("category"),
-        F.when(visited.rlike(r"^[0-9]{1,18}$"), visited.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+        F.coalesce(F.when(is_decimal_digits(visited), visited.try_cast("bigint")), F.lit(0).cast("bigint"))
         .alias("added"),
         "hour")
 
@@ -146,7 +154,8 @@ def stream_recent_clicks(lines: DataFrame, store: str, checkpoint: str, days: fl
         if _committed(table, batch_id):
             return
         rows = recent_rows(batch)
-        hours = [as_utc(r[0]) for r in rows.select("hour").distinct().collect()]
+        hours = [datetime.fromtimestamp(r[0], UTC)
+                 for r in rows.select(F.unix_seconds("hour")).distinct().collect()]
         seen = hours + ([_newest_hour(table)] if table.partitions() else [])
         if not seen:
             return
@@ -176,9 +185,12 @@ def stream_trending(lines: DataFrame, dates: DataFrame, store: str, checkpoint:
         count_table = PartitionedTable(spark, f"{store}/counts", "hour")
         trending_table = VersionedTable(spark, f"{store}/trending")
         if _committed(trending_table, batch_id):
+            _consume(batch)
             return
         if not _committed(count_table, batch_id):
             fold_counts(batch, count_table, _batch_tag(batch_id))
+        else:
+            _consume(batch)
         newest = _newest_hour(count_table)
         if newest is None:
             return
