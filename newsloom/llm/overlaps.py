@@ -233,7 +233,9 @@ def _candidates(sets: DataFrame, most: int = 64) -> DataFrame:
     held = sets.select("set_key", "least", F.explode("rare").alias("gram"))
     shared = (held.groupBy("gram").agg(F.min("set_key").alias("low"), F.count(F.lit(1)).alias("holders"))
               .where("holders > 1"))
-    near = held.join(shared, "gram")
+    path = scratch_dir(sets.sparkSession, "shared-ngrams")  # read twice below
+    held.join(shared, "gram").write.parquet(path)
+    near = sets.sparkSession.read.parquet(path)
     often = (near.where((F.col("holders") > most) & (F.col("set_key") != F.col("low")))
              .select(F.col("set_key").alias("src"), F.col("low").alias("dst")).distinct())
     ends = F.array_sort(F.collect_list(F.struct("set_key", "least")))
