@@ -77,8 +77,7 @@ def with_row_numbers(rows: DataFrame, by: list[F.Column], buckets: int = 4096) -
 
 
 def assign_shards(rows: DataFrame, by: list[F.Column], shards: int, seed: int = 0) -> DataFrame:
-    """Add ``shard`` and ``slot``; columns of these names in ``rows`` give way to them."""
-    rows = rows.drop("shard", "slot", "row_number")
+    """Add ``shard`` and ``slot``; columns of these names (and ``row_number``) in ``rows`` give way."""
     permutation = Permutation(rows.count(), seed)
 
     @F.pandas_udf("bigint")
