@@ -13,10 +13,10 @@ without a letter score as texts without any known word.  Without labels of both
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -198,7 +198,7 @@ class ToxicityModel:
             own = langs == lang
             if min(toxic[own].sum(), (1 - toxic[own]).sum()) >= least:
                 self.thresholds[lang] = _best_cut(logits[own], toxic[own], self.threshold)
-        self.steps = {}
+        self.steps, self.tables = {}, None  # not needed, or quickly made again, where the model is used
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         letters = Letters.read(texts)
@@ -218,11 +218,22 @@ def _best_cut(logits: np.ndarray, toxic: np.ndarray, default: float) -> float:
     return float(value[at] + value[at + 1]) / 2
 
 
+def _fit_stored(rows: pa.Table) -> pa.Table:
+    """The pickled classifier, or no row if the sample lacks toxic or other texts."""
+    rows = rows.sort_by("at")  # reruns see the texts in the same order
+    toxic = rows.column("toxic").to_numpy().astype(np.int64)
+    models = []
+    if 0 < toxic.sum() < len(toxic):
+        models.append(pickle.dumps(ToxicityModel.fit(rows.column("text").to_pylist(), toxic, rows.column("lang").to_pylist())))
+    return pa.table({"model": pa.array(models, pa.binary())})
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 1500, key: str = "doc_id", text: str = "text",
                  lang: str = "lang", label: str = "toxic", longest: int = 200_000) -> ToxicityModel | None:
     """Fit a classifier on at most ``rows`` toxic and ``2 * rows`` other documents, chosen by a hash of their id.
 
-    Texts of more than ``longest`` characters are not used for fitting, which bounds the sample.
+    Texts of more than ``longest`` characters are not used for fitting, which bounds the sample.  One task trains on it;
+    the driver only gets the model.
     """
     order = F.xxhash64(key)
     marked = labels.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(label).alias("toxic"))
@@ -230,11 +241,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 1500, key: str
               .unionByName(marked.where("toxic = 0").orderBy(order).limit(2 * rows)))
     sample = (docs.select(F.col(key), F.col(text).alias("text"), F.col(lang).alias("lang"))
               .where(F.col("text").isNotNull() & (F.length("text") <= longest))
-              .join(F.broadcast(chosen), key).dropDuplicates([key]).toPandas())
-    toxic = sample.toxic.to_numpy(np.int64)
-    if not 0 < toxic.sum() < len(toxic):
-        return None
-    return ToxicityModel.fit(sample.text.tolist(), toxic, sample.lang.tolist())
+              .join(F.broadcast(chosen), key).dropDuplicates([key]).select("text", "lang", "toxic", order.alias("at")))
+    found = sample.groupBy().applyInArrow(_fit_stored, "model binary").collect()
+    return pickle.loads(found[0].model) if found else None
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, keep: list[str], text: str = "text",
