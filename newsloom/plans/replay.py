@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from newsloom.functions.time import as_utc, run_times
 from newsloom.operators import popularity as pop
 from newsloom.plans.inputs import FEED_DATES_SQL, clicks_sql, feed_summary, merged_history_sql, sql_time, window_clicks
-from newsloom.plans.stores import HISTORY_KEY, upsert_history
+from newsloom.plans.stores import history_table, upsert_history
 from newsloom.session import scratch_dir
-from newsloom.sinks.store import VersionedTable
 from newsloom.sources.tables import load
 
 TRENDING_FIRST_RUN, TRENDING_LAST_RUN = "2025-03-03T03:00:00", "2025-03-10T00:00:00"
@@ -39,18 +38,18 @@ def history_state_replay(spark: SparkSession, root: str, first=HISTORY_FIRST_RUN
                          every_hours: int = 3, hours: int = 3, store: str | None = None) -> DataFrame:
     """Run the history job at every scheduled run, carrying the stored table between runs.
 
-    Each run reads only its own hour window and commits a new table version tagged with its run
+    Each run reads only its own hour window and commits its changed records, tagged with its run
     time.  A replay resumes after the last committed run found in ``store``, so stopping after
     any run and starting again gives the same final table.
     """
-    table = VersionedTable(spark, store or scratch_dir(spark, "history-replay"))
-    seed = load(spark, root, "user_history").dropDuplicates(HISTORY_KEY)
+    table = history_table(spark, store or scratch_dir(spark, "history-replay"))
+    seed = load(spark, root, "user_history")
     done = {c["note"] for c in table.commits()}
     for as_of in run_times(first, last, every_hours):
         tag = as_utc(as_of).isoformat()
         if tag in done:
             continue
-        upsert_history(spark, window_clicks(spark, root, as_of, hours), table, seed, as_of, note=tag)
+        upsert_history(window_clicks(spark, root, as_of, hours), table, seed, as_of, note=tag)
     return table.read()
 
 

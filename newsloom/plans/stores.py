@@ -14,7 +14,7 @@ from newsloom.plans.inputs import (DEFAULT_AS_OF, feed_summary, merged_history_s
 from newsloom.plans.lists import COLLABORATIVE_LISTS_SQL
 from newsloom.session import scratch_dir
 from newsloom.sinks import exports
-from newsloom.sinks.store import VersionedTable, replace_groups, upsert
+from newsloom.sinks.store import ChangeTable, VersionedTable, replace_groups
 from newsloom.sources import clicks as click_log
 from newsloom.sources.stored import collaborative_lists
 from newsloom.sources.tables import load
@@ -22,20 +22,26 @@ from newsloom.sources.tables import load
 HISTORY_KEY = ["tenant_id", "user_id"]
 
 
-def upsert_history(spark: SparkSession, clicks: DataFrame, table: VersionedTable, seed: DataFrame,
-                   as_of, note: str | None = None) -> str:
-    """Merge the window clicks into the stored histories and commit the new table version."""
-    current = table.read(seed=seed)
-    records = hist.history_update(clicks, current, as_utc(as_of))
-    return table.write(upsert(current, records, HISTORY_KEY), note=note)
+def history_table(spark: SparkSession, path: str) -> ChangeTable:
+    return ChangeTable(spark, path, HISTORY_KEY)
+
+
+def upsert_history(clicks: DataFrame, table: ChangeTable, seed: DataFrame, as_of, note: str | None = None) -> str:
+    """Merge the window clicks into the stored histories and commit the records of their readers.
+
+    An empty table first takes over the histories of ``seed``.
+    """
+    if table.latest_version() is None:
+        table.write(seed.dropDuplicates(HISTORY_KEY), note="stored history")
+    current = table.read(only=hist.active_readers(clicks))
+    return table.write(hist.history_update(clicks, current, as_utc(as_of)), note=note)
 
 
 def history_upsert(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = 4,
                    store: str | None = None) -> DataFrame:
     """The history table after storing the merged history of every active reader."""
-    table = VersionedTable(spark, store or scratch_dir(spark, "history"))
-    seed = load(spark, root, "user_history").dropDuplicates(HISTORY_KEY)
-    upsert_history(spark, window_clicks(spark, root, as_of, hours), table, seed, as_of)
+    table = history_table(spark, store or scratch_dir(spark, "history"))
+    upsert_history(window_clicks(spark, root, as_of, hours), table, load(spark, root, "user_history"), as_of)
     return table.read()
 
 

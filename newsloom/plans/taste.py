@@ -20,7 +20,7 @@ from newsloom.plans.inputs import (DEFAULT_AS_OF, LATEST_LISTS_SQL, TasteInputs,
                                    dated_candidates_sql, feed_summary, merged_history_sql, ranked_lists_sql,
                                    trending_ids_sql, window_clicks)
 from newsloom.session import scratch_dir
-from newsloom.sinks.store import VersionedTable, replace_groups, upsert
+from newsloom.sinks.store import ChangeTable, VersionedTable, replace_groups, upsert
 from newsloom.sources.stored import stored_history_lists
 from newsloom.sources.tables import load
 
@@ -93,11 +93,12 @@ def run_taste(spark: SparkSession, root: str, store: str, as_of: datetime | str
     trending_table = VersionedTable(spark, f"{store}/trending")
     trending_table.write(replace_groups(trending_table.read(seed=trend.limit(0)), trend, ["tenant_id"]))
 
-    history_table = VersionedTable(spark, f"{store}/history")
-    current_history = history_table.read(seed=inputs.history_table.dropDuplicates(["tenant_id", "user_id"]))
-    merged = hist.merged_history(inputs.clicks, current_history).persist()
-    history_table.write(upsert(current_history, hist.history_update(inputs.clicks, current_history, as_of),
-                               ["tenant_id", "user_id"]))
+    histories = ChangeTable(spark, f"{store}/history", hist.KEY)
+    if histories.latest_version() is None:
+        histories.write(inputs.history_table.dropDuplicates(hist.KEY), note="stored history")
+    current = histories.read(only=hist.active_readers(inputs.clicks))
+    merged = hist.merged_history(inputs.clicks, current).persist()
+    histories.write(hist.history_update(inputs.clicks, current, as_of), note="taste")
 
     dated = taste.distinct_dated_candidates(merged, taste.latest_lists(inputs.summary), inputs.active)
     ranked = ranking.recency_rank(dated, as_of)

@@ -132,15 +132,52 @@ def replace_groups(current: DataFrame, updates: DataFrame, group_keys: Sequence[
     return upsert(current, updates, group_keys)
 
 
-def write_upsert(table: VersionedTable, updates: DataFrame, keys: Sequence[str],
-                 seed: DataFrame | None = None, note: str | None = None) -> str:
-    """Upsert ``updates`` into the latest version of ``table`` and commit the result."""
-    current = table.read(seed=seed)
-    return table.write(upsert(current, updates, keys), note=note)
+class ChangeTable(VersionedTable):
+    """A keyed table whose versions store only the records that changed.
 
+    A commit marker lists the version folders that make up the table; readers take each key's newest
+    record from them.  A write costs the records it changes.  After ``most`` such versions the next
+    write stores all records once, which bounds the folders a reader opens.
+    """
 
-def stamp(df: DataFrame, as_of, source: str) -> DataFrame:
-    return df.withColumn("updated_at", F.lit(as_of)).withColumn("source", F.lit(source))
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], most: int = 24):
+        super().__init__(spark, path)
+        self.keys, self.most = list(keys), most
+
+    def _parts(self, version: str | None = None) -> list[str]:
+        commits = [c for c in self.commits() if version in (None, c["version"])]
+        return commits[-1]["parts"] if commits else []
+
+    def read(self, version: str | None = None, seed: DataFrame | None = None,
+             only: DataFrame | None = None) -> DataFrame:
+        """The records of a version; with ``only``, just those whose keys (some or all) it holds."""
+        parts = self._parts(version)
+        if not parts:
+            rows = super().read(version, seed)
+            return rows if only is None else rows.join(only, only.columns, "left_semi").select(*rows.columns)
+        rows = self.spark.read.parquet(*map(self.version_path, parts))
+        columns = rows.columns
+        if len(parts) > 1:
+            rows = rows.withColumn("_version", F.regexp_extract("_metadata.file_path", r"/data/([^/]+)/", 1))
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
+        if len(parts) > 1:
+            record = F.struct(*[c for c in columns if c not in self.keys])
+            rows = rows.groupBy(*self.keys).agg(F.max_by(record, "_version").alias("_record")).select(*self.keys, "_record.*")
+        return rows.select(*columns)
+
+    def write(self, changes: DataFrame, note: str | None = None) -> str:
+        """Store new and changed records, one for each key, and commit."""
+        commits, parts = self.commits(), self._parts()
+        if len(parts) > self.most:
+            changes, parts = upsert(self.read(), changes, self.keys), []
+        sequence = int(commits[-1]["version"].split("-")[0]) + 1 if commits else 1
+        version = f"{sequence:010d}-{uuid.uuid4().hex[:8]}"
+        changes.write.mode("errorifexists").parquet(self.version_path(version))
+        record = {"version": version, "note": note, "parts": [*parts, version]}
+        self._publish(record)
+        self._known = commits + [record]
+        return version
 
 
 class PartitionedTable(VersionedTable):

@@ -1,14 +1,17 @@
 """Streaming jobs that keep keyed state in versioned tables.
 
 Each micro-batch is applied with ``foreachBatch`` and committed as one new table version tagged
-with the batch id.  A batch whose id is already committed is skipped, so a batch replayed after
-a failure changes nothing, and the query's checkpoint makes a restarted query continue after
-the last batch it planned.
+with the query's id and the batch number.  A batch that is already committed is skipped, so a batch
+replayed after a failure changes nothing, and the query's checkpoint makes a restarted query continue
+after the last batch it planned.  A new checkpoint is a new query: its batches are applied, also on an
+existing table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +20,26 @@ from newsloom.functions.text import is_decimal_digits
 from newsloom.functions.time import as_utc, in_hour_window
 from newsloom.operators import history as hist
 from newsloom.operators import popularity as pop
-from newsloom.plans.stores import HISTORY_KEY, store_trending
-from newsloom.sinks.store import PartitionedTable, VersionedTable, upsert
+from newsloom.plans.stores import HISTORY_KEY, history_table, store_trending
+from newsloom.sinks.store import ChangeTable, PartitionedTable, VersionedTable, upsert
 from newsloom.sources import clicks as click_log
 from newsloom.streaming.sources import run_until_done
 
 COUNT_KEY = ["tenant_id", "hour", "article_id"]
+CLICK_KEY = ["tenant_id", "user_id", "article_id"]
 
 
-def _batch_tag(batch_id: int) -> str:
-    return f"batch {batch_id}"
+def _batch_tags(spark: SparkSession, checkpoint: str) -> Callable[[int], str]:
+    """Names of batches: the id of the query that owns the checkpoint, and the batch number."""
+    @cache
+    def query() -> str:
+        return spark.read.json(f"{checkpoint}/metadata").first()["id"]
 
+    return lambda batch_id: f"{query()} batch {batch_id}"
 
-def _committed(table: VersionedTable, batch_id: int) -> bool:
-    return any(c["note"] == _batch_tag(batch_id) for c in table.commits())
+
+def _committed(table: VersionedTable, tag: str) -> bool:
+    return any(c["note"] == tag for c in table.commits())
 
 
 def _clicks(lines: DataFrame) -> DataFrame:
@@ -59,12 +68,14 @@ def stream_hourly_counts(lines: DataFrame, store: str, checkpoint: str) -> None:
     counts = (_clicks(lines).groupBy("tenant_id", F.col("ts").alias("hour"), "article_id")
               .agg(F.count(F.lit(1)).alias("clicks")))
 
+    tag_of = _batch_tags(lines.sparkSession, checkpoint)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         table = PartitionedTable(batch.sparkSession, store, "hour")
-        if _committed(table, batch_id):
+        if _committed(table, tag_of(batch_id)):
             _consume(batch)
         else:
-            fold_counts(batch, table, _batch_tag(batch_id))
+            fold_counts(batch, table, tag_of(batch_id))
 
     run_until_done(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
 
@@ -74,53 +85,39 @@ def _newest_hour(table: PartitionedTable):
     return as_utc(max(parts)) if parts else None
 
 
-def reader_bucket(buckets: int):
-    """Bucket of a reader: a hash of tenant and reader id, so one reader's rows stay together."""
-    return F.pmod(F.xxhash64("tenant_id", "user_id"), F.lit(buckets)).cast("int")
-
-
-def stream_history(lines: DataFrame, stored: DataFrame, store: str, checkpoint: str, buckets: int = 64) -> None:
+def stream_history(lines: DataFrame, stored: DataFrame, store: str, checkpoint: str) -> None:
     """Keep reader histories current while log files arrive in any order.
 
     State: ``<store>/clicks`` holds each reader's latest click hour per article.  A batch folds
     its clicks in with ``max``, which is order-independent and idempotent, then rebuilds the
     history of the readers it touched from that state and the originally stored history, and
-    upserts their records into ``<store>/history``.  Both tables are partitioned by a hash bucket
-    of the reader, so a batch rewrites only the buckets of the readers it touched; the first
-    batch commits the whole stored history once.
+    stores their records in ``<store>/history``.  Both tables store changes, so a batch writes only
+    the clicks and readers it touched; the first batch commits the whole stored history once.
     """
     spark = lines.sparkSession
-    seed = stored.dropDuplicates(HISTORY_KEY).withColumn("bucket", reader_bucket(buckets))
+    seed, tag_of = stored.dropDuplicates(HISTORY_KEY), _batch_tags(lines.sparkSession, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        clicks_table = PartitionedTable(spark, f"{store}/clicks", "bucket")
-        history_table = PartitionedTable(spark, f"{store}/history", "bucket")
-        if _committed(history_table, batch_id):
+        tag = tag_of(batch_id)
+        clicks, histories = ChangeTable(spark, f"{store}/clicks", CLICK_KEY), history_table(spark, f"{store}/history")
+        if _committed(histories, tag):
             return
-        new = (_clicks(batch).groupBy("tenant_id", "user_id", "article_id").agg(F.max("ts").alias("ts"))
-               .withColumn("bucket", reader_bucket(buckets)))
-        touched_buckets = new.select("bucket").distinct()
-        if not _committed(clicks_table, batch_id):
-            current = clicks_table.read(seed=new.limit(0))
-            folded = (current.join(touched_buckets, "bucket", "left_semi").select(*new.columns).unionByName(new)
-                      .groupBy("tenant_id", "user_id", "article_id", "bucket").agg(F.max("ts").alias("ts"))
-                      .select(*new.columns))
-            clicks_table.write(folded, note=_batch_tag(batch_id))
-        if history_table.manifest() is None:
-            history_table.write(seed, note="stored history")
+        new = _clicks(batch).groupBy(*CLICK_KEY).agg(F.max("ts").alias("ts")).persist()
+        if not _committed(clicks, tag):
+            known = clicks.read(seed=new.limit(0), only=new.select(*CLICK_KEY))
+            clicks.write(known.unionByName(new).groupBy(*CLICK_KEY).agg(F.max("ts").alias("ts")), note=tag)
+        if histories.latest_version() is None:
+            histories.write(seed, note="stored history")
         touched = new.select(*HISTORY_KEY).distinct()
-        state = clicks_table.read().join(touched, HISTORY_KEY, "left_semi")
-        records = (hist.history_update(state, seed, F.current_timestamp())
-                   .withColumn("bucket", reader_bucket(buckets)))
-        current = history_table.read().join(touched_buckets, "bucket", "left_semi").select(*seed.columns)
-        history_table.write(upsert(current, records, HISTORY_KEY), note=_batch_tag(batch_id))
+        histories.write(hist.history_update(clicks.read(only=touched), seed, F.current_timestamp()), note=tag)
+        new.unpersist()
 
     run_until_done(lines.writeStream.foreachBatch(apply), checkpoint)
 
 
 def read_history(spark: SparkSession, store: str) -> DataFrame:
-    """The streamed history table, without its bucket column."""
-    return PartitionedTable(spark, f"{store}/history", "bucket").read().drop("bucket")
+    """The streamed history table."""
+    return history_table(spark, f"{store}/history").read()
 
 
 RECENT_COLUMNS = ("tenant_id", "user_id", "article_id", "category", "added", "hour")
@@ -147,11 +144,11 @@ def stream_recent_clicks(lines: DataFrame, store: str, checkpoint: str, days: fl
     and the purge drops whole expired hours from the table's manifest (the cutoff is a whole
     number of hours before an hour, so it never splits a partition).
     """
-    spark = lines.sparkSession
+    spark, tag_of = lines.sparkSession, _batch_tags(lines.sparkSession, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table = PartitionedTable(spark, store, "hour")
-        if _committed(table, batch_id):
+        if _committed(table, tag_of(batch_id)):
             return
         rows = recent_rows(batch)
         hours = [datetime.fromtimestamp(r[0], UTC)
@@ -164,7 +161,7 @@ def stream_recent_clicks(lines: DataFrame, store: str, checkpoint: str, days: fl
         touched = current.join(rows.select("hour").distinct(), "hour", "left_semi").select(*RECENT_COLUMNS)
         kept = touched.unionByName(rows).where(F.col("hour") >= F.lit(cutoff))
         expired = [p for p in table.partitions() if as_utc(p) < cutoff]
-        table.write(kept, note=_batch_tag(batch_id), drop=expired)
+        table.write(kept, note=tag_of(batch_id), drop=expired)
 
     run_until_done(lines.writeStream.foreachBatch(apply), checkpoint)
 
@@ -177,18 +174,18 @@ def stream_trending(lines: DataFrame, dates: DataFrame, store: str, checkpoint:
     recomputed for ``as_of`` = the end of the newest hour seen and replaces the stored rows.
     ``dates`` is the feed's article dates, read whole as a static table.
     """
-    spark = lines.sparkSession
+    spark, tag_of = lines.sparkSession, _batch_tags(lines.sparkSession, checkpoint)
     counts = (_clicks(lines).groupBy("tenant_id", F.col("ts").alias("hour"), "article_id")
               .agg(F.count(F.lit(1)).alias("clicks")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         count_table = PartitionedTable(spark, f"{store}/counts", "hour")
         trending_table = VersionedTable(spark, f"{store}/trending")
-        if _committed(trending_table, batch_id):
+        if _committed(trending_table, tag_of(batch_id)):
             _consume(batch)
             return
-        if not _committed(count_table, batch_id):
-            fold_counts(batch, count_table, _batch_tag(batch_id))
+        if not _committed(count_table, tag_of(batch_id)):
+            fold_counts(batch, count_table, tag_of(batch_id))
         else:
             _consume(batch)
         newest = _newest_hour(count_table)
@@ -199,6 +196,6 @@ def stream_trending(lines: DataFrame, dates: DataFrame, store: str, checkpoint:
         window = totals.where(in_hour_window("hour", as_of, hours)) \
             .groupBy("tenant_id", "article_id").agg(F.sum("clicks").alias("clicks"))
         trend = pop.trending(pop.dated_counts(window, dates), as_of, days, k)
-        store_trending(trend, trending_table, as_of, note=_batch_tag(batch_id))
+        store_trending(trend, trending_table, as_of, note=tag_of(batch_id))
 
     run_until_done(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from newsloom.plans import clicklog, stores, taste
 from newsloom.plans.inputs import DEFAULT_AS_OF, TasteInputs, window_clicks
-from newsloom.sinks.store import VersionedTable
 from newsloom.sources.tables import load
 from oracle import spark_rows
 
@@ -22,8 +21,8 @@ def test_result_does_not_depend_on_partitioning(spark, workdir):
 def test_history_upsert_is_idempotent(spark, workdir):
     root = data_dir("sf0.01")
     once = stores.history_upsert(spark, root, store=f"{workdir}/h")
-    table = VersionedTable(spark, f"{workdir}/h")
-    stores.upsert_history(spark, window_clicks(spark, root, DEFAULT_AS_OF, 4), table, None, DEFAULT_AS_OF)
+    table = stores.history_table(spark, f"{workdir}/h")
+    stores.upsert_history(window_clicks(spark, root, DEFAULT_AS_OF, 4), table, None, DEFAULT_AS_OF)
     assert spark_rows(table.read()) == spark_rows(once)
 
 

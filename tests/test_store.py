@@ -2,7 +2,8 @@
 
 import pytest
 
-from newsloom.sinks.store import MissingTableError, VersionedTable, replace_groups, upsert
+from newsloom.sinks import exports
+from newsloom.sinks.store import ChangeTable, MissingTableError, VersionedTable, replace_groups, upsert
 
 SCHEMA = "tenant_id string, user_id string, history string"
 
@@ -66,3 +67,30 @@ def test_partitioned_versions_share_untouched_partitions(spark, workdir):
     fresh = PartitionedTable(spark, f"{workdir}/p", "part")
     assert sorted(tuple(r) for r in fresh.read().collect()) == [("b", "k1", 20), ("c", "k1", 4)]
     assert sorted(tuple(r) for r in fresh.read(first).collect()) == [("a", "k1", 1), ("b", "k1", 2), ("b", "k2", 3)]
+
+
+def test_change_table_stores_changed_records_only(spark, workdir):
+    table = ChangeTable(spark, f"{workdir}/c", ["tenant_id", "user_id"], most=2)
+    first = table.write(spark.createDataFrame([("a", "1", "x"), ("a", "2", "y")], SCHEMA))
+    second = table.write(spark.createDataFrame([("a", "1", None), ("b", "1", "z")], SCHEMA))
+    assert spark.read.parquet(table.version_path(second)).count() == 2
+    want = {("a", "1", None), ("a", "2", "y"), ("b", "1", "z")}
+    assert {tuple(r) for r in table.read().collect()} == want
+    only = spark.createDataFrame([("a",)], "tenant_id string")
+    assert {tuple(r) for r in table.read(only=only).collect()} == {r for r in want if r[0] == "a"}
+    for value in "pq":
+        last = table.write(spark.createDataFrame([("b", "1", value)], SCHEMA))
+    fresh = ChangeTable(spark, f"{workdir}/c", ["tenant_id", "user_id"])
+    assert {tuple(r) for r in fresh.read().collect()} == {("a", "1", None), ("a", "2", "y"), ("b", "1", "q")}
+    assert fresh.read(first).count() == 2 and spark.read.parquet(fresh.version_path(last)).count() == 3
+
+
+def test_count_snapshots(spark, workdir):
+    """An unpublished snapshot is never the latest one, and earlier ones stay readable."""
+    counts = lambda n: spark.createDataFrame([("a", "5", n)], "tenant_id string, article_id string, clicks long").coalesce(1)
+    first, second = (exports.write_count_snapshot(counts(n), workdir) for n in (1, 2))
+    counts(3).write.option("header", "true").csv(f"{workdir}/data/9999999999-crashed")
+    assert [tuple(r) for r in exports.read_latest_counts(spark, workdir).collect()] == [("a", "5", 2, second)]
+    assert exports.count_snapshots(spark, workdir).read(first).first()["clicks"] == 1
+    files = exports.read_count_files(spark, workdir).collect()
+    assert [r.content.split() for r in files] == [["tenant_id,article_id,clicks", "a,5,2"]] and second in files[0].path

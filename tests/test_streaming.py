@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsloom.operators import documents as docs
@@ -10,7 +11,7 @@ from newsloom.sinks.store import PartitionedTable
 from newsloom.streaming.documents import (read_click_documents, read_search_index, stream_click_documents,
                                           stream_search_index)
 from newsloom.streaming.sources import raw_log_stream
-from newsloom.streaming.state import stream_hourly_counts, stream_recent_clicks
+from newsloom.streaming.state import read_history, stream_history, stream_hourly_counts, stream_recent_clicks
 
 # Invented log files: tenant/yyyy/MM/dd/HH/name -> lines.
 FILES = {
@@ -99,3 +100,30 @@ def test_raw_list_files(spark, workdir):
     open(f"{workdir}/lists/456", "w").close()
     lists = collaborative_lists(raw_list_files(spark, f"{workdir}/lists", "site"))
     assert {r["user_id"]: list(r["items"]) for r in lists.collect()} == {"123": ["101", "102"], "456": []}
+
+
+STORED = "tenant_id string, user_id string, history string, updated_at timestamp, source string"
+
+
+@pytest.mark.parametrize("name", ["counts", "recent", "history"])
+def test_replayed_batches_change_nothing(spark, workdir, name):
+    """The job dies after a batch is stored and before the stream notes it as done; then it gets a new checkpoint."""
+    stored = spark.createDataFrame([("site", "7", "55,101", None, "history")], STORED)
+    table = lambda: PartitionedTable(spark, f"{workdir}/{name}", "hour").read()
+    run, read = {
+        "counts": (stream_hourly_counts, table),
+        "recent": (stream_recent_clicks, table),
+        "history": (lambda lines, store, ck: stream_history(lines, stored, store, ck),
+                    lambda: read_history(spark, f"{workdir}/{name}").drop("updated_at")),
+    }[name]
+    rows = lambda: sorted(map(str, read().collect()))
+    land(f"{workdir}/in", FILES)
+    run(raw_log_stream(spark, f"{workdir}/in"), f"{workdir}/{name}", f"{workdir}/ck")
+    before = rows()
+    for file in ("0", ".0.crc"):
+        os.remove(f"{workdir}/ck/commits/{file}")
+    run(raw_log_stream(spark, f"{workdir}/in"), f"{workdir}/{name}", f"{workdir}/ck")
+    assert rows() == before
+    land(f"{workdir}/more", {"site/2025/03/09/21/clicks-d.csv": ["1741554000000,105,7"]})
+    run(raw_log_stream(spark, f"{workdir}/more"), f"{workdir}/{name}", f"{workdir}/new-ck")
+    assert "105" in str(rows()) and len(rows()) == len(before) + (name != "history")
