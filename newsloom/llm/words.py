@@ -22,6 +22,7 @@ VISIBLE = np.array([b not in (9, 10, 11, 12, 13, 32) for b in range(256)])
 _SMALL = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 _VALUES = np.random.default_rng(20240229).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_SMALL_VALUES = _VALUES[_SMALL]
 _BASE, _BASE_INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2**64)
 _STEP = 1 << 18
 _powers: list[np.ndarray] = []
@@ -44,12 +45,38 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, values: np.ndarray = _VALUES) -> np.ndarray:
+    """Hashes of ranges of bytes, given in order and without overlaps; ``values`` holds a number for each byte."""
+    hashes = np.empty(len(starts), np.uint64)
+    low = 0
+    while low < len(starts):  # blocks of about _STEP bytes, never cutting a range
+        high = max(low + 1, int(np.searchsorted(stops, starts[low] + _STEP, "right")))
+        at, until = starts[low], stops[high - 1]
+        power, inverse = _power_tables(max(_STEP, int(until - at)) + 1)
+        total = np.zeros(until - at + 1, np.uint64)
+        np.cumsum(values[data[at:until]] * power[:until - at], out=total[1:])
+        hashes[low:high] = (total[stops[low:high] - at] - total[starts[low:high] - at]) * inverse[starts[low:high] - at]
+        low = high
+    return mix(hashes)
+
+
+def within(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places inside some ranges, range by range."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 @dataclass
 class Words:
-    """Words of several texts in a row: text ``i`` has words ``first[i]`` to ``first[i + 1]``."""
+    """Words of several texts in a row: text ``i`` has words ``first[i]`` to ``first[i + 1]``.
+
+    ``starts`` and ``stops`` are their places among the bytes of all texts.
+    """
 
     first: np.ndarray
     hashes: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -80,17 +107,7 @@ def read_words(column: pa.Array, kind: np.ndarray = ALNUM) -> Words:
     after[-1:], after[:-1] = False, inside[1:]
     after[breaks - 1] = False
     stops = np.flatnonzero(inside & ~after) + 1
-    hashes = np.empty(len(starts), np.uint64)
-    low = 0
-    while low < len(starts):  # blocks of about _STEP bytes, never cutting a word
-        high = max(low + 1, int(np.searchsorted(stops, starts[low] + _STEP, "right")))
-        at, until = starts[low], stops[high - 1]
-        power, inverse = _power_tables(max(_STEP, int(until - at)) + 1)
-        total = np.zeros(until - at + 1, np.uint64)
-        np.cumsum(_VALUES[_SMALL[data[at:until]]] * power[:until - at], out=total[1:])
-        hashes[low:high] = (total[stops[low:high] - at] - total[starts[low:high] - at]) * inverse[starts[low:high] - at]
-        low = high
-    return Words(np.searchsorted(starts, ends), mix(hashes))
+    return Words(np.searchsorted(starts, ends), hash_ranges(data, starts, stops, _SMALL_VALUES), starts, stops)
 
 
 def hash_words(text: str) -> np.ndarray:
@@ -112,10 +129,10 @@ def slices(batch: pa.RecordBatch, text: str, most: int = 4 << 20) -> Iterator[pa
 
 
 def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], list], schema: str, keep: list[str],
-                      text: str = "text", where: str | None = None) -> DataFrame:
+                      text: str = "text", where: str | None = None, most: int = 4 << 20) -> DataFrame:
     """The columns ``keep`` and those that ``compute`` derives from the text, without a shuffle.
 
-    ``compute`` gets the texts of a few megabytes at a time and returns one sequence for each
+    ``compute`` gets about ``most`` bytes of text at a time and returns one sequence for each
     column of ``schema``.  A kept column of the same name gives way to the derived one.  With
     ``where``, only rows whose derived boolean column of that name is true stay.
     """
@@ -132,7 +149,7 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], list], sche
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, given):
+            for part in slices(batch, given, most):
                 added = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(part.column(given))]
                 rows = pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), *added], names=[*keep, *names])
                 yield rows.filter(rows.column(where)) if where else rows
