@@ -13,9 +13,7 @@ A null or empty text has the end id alone.  Rows with a null id come first; repe
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsloom.llm.words import slices
+from newsloom.llm.encoding import BLANK, MARK, PieceEncoder, WordTable, inner_bytes, latin_letters, load_tokenizer
+from newsloom.llm.words import slices, text_bytes
 from newsloom.session import scratch_dir
 from newsloom.sources.tables import load
 
@@ -37,72 +36,37 @@ PARQUET = {
     "parquet.enable.dictionary#tokens.list.element": "true",
 }
 
-#: White space other than blanks and line ends; and where a text can be cut: before a blank that follows something visible.
-_UNUSUAL, _CUT = re.compile(r"[^\S \n]"), re.compile(r"(?<=\S)(?= )")
-#: A plain word, perhaps followed by punctuation.  The tokenizer splits it the same way.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!\"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~]*)")
 
+class TextEncoder:
+    """Encodes texts piece by piece with a byte-level BPE tokenizer and remembers the pieces it has met.
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words it has met.
-
-    A byte-level BPE tokenizer never joins what stands before a blank with the blank, so the ids of a
-    text are those of its words, each with the blank before it.  ``most`` words are remembered.
+    Texts are cut where such a tokenizer always splits them: before white space that follows something
+    visible, between a letter and a mark or digit, and after a single line end.
     """
 
-    def __init__(self, path: str, most: int = 700_000):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        with open(path, encoding="utf-8") as file:
-            self.tokenizer = Tokenizer.from_str(file.read())
-        self.known: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {}
-        self.line_end = self.whole("\n")
-        self.most = most
-        # The stand-ins that byte-level tokenizers use for the bytes of letters outside ASCII.
-        self.letters = {b: self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(b))[0][0]
-                        for b in range(0xC0, 0x100) if b not in (0xD7, 0xF7)}
-
-    def whole(self, text: str) -> bytes:
-        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _piece(self, piece: str) -> bytes:
-        """Ids of a run of letters or of punctuation, written in the tokenizer's own letters."""
-        return array("i", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
-
-    def _learn(self, word: str) -> bytes:
-        """Ids of a blank and ``word``."""
-        plain = _PLAIN.fullmatch(word)
-        if plain:
-            letters, marks = plain.groups()
-            found = self.known.get(letters) or self._piece("Ġ" + (letters if letters.isascii() else letters.translate(self.letters)))
-            if marks:
-                found += self.marks.get(marks) or self.marks.setdefault(marks, self._piece(marks))
-        else:
-            first, line, rest = word.partition("\n")
-            head, tail = _PLAIN.fullmatch(first), _PLAIN.fullmatch(rest)
-            if not (head and tail):
-                return self.whole(" " + word)
-            found = (self.known.get(first) or self._learn(first)) + self.line_end + self._piece(tail[1].translate(self.letters))
-            return found + (self._piece(tail[2]) if tail[2] else b"")
-        if len(self.known) >= self.most:
-            self.known.clear()
-        self.known[word] = found
-        return found
-
-    def encode(self, text: str) -> bytes:
-        """All ids of ``text`` as 32-bit integers."""
-        if not text:
-            return b""
-        if "  " in text or " \n" in text or "\n " in text or text[-1] == " " or _UNUSUAL.search(text):
-            return b"".join(map(self.whole, _CUT.split(text)))
-        first, *words = text.split(" ")
-        known, learn = self.known.get, self._learn
-        return (self.whole(first) if first else b"") + b"".join([known(w) or learn(w) for w in words])
-
-
-_encoders: dict[str, WordEncoder] = {}
+    def __init__(self, path: str):
+        self.tokenizer = load_tokenizer(path)
+        self.table = WordTable(PieceEncoder(self.tokenizer, " ?[A-Za-zÀ-ÖØ-öø-ÿ]+", "Ġ"))
+        self.inside = inner_bytes(self.tokenizer)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        data, ends = text_bytes(texts)
+        if not len(data):
+            return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
+        letter, mark, blank = latin_letters(data), MARK[data], BLANK[data]
+        visible = letter | mark
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = ((visible[:-1] & blank[1:]) | (letter[:-1] & mark[1:])) & ~self.inside[data[1:]]
+        cut[2:-1] |= visible[:-2] & (data[1:-1] == 10) & visible[2:]
+        cut[ends] = True
+        starts = np.flatnonzero(cut)
+        ids, sizes = self.table.words(data, starts[:-1], starts[1:])
+        before = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        return ids, np.diff(before[np.searchsorted(starts, ends)])
+
+
+_encoders: dict[str, TextEncoder] = {}
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id",
@@ -112,16 +76,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
         from pyspark import TaskContext
 
         if tokenizer not in _encoders:
-            _encoders[tokenizer] = WordEncoder(tokenizer)
+            _encoders[tokenizer] = TextEncoder(tokenizer)
         encoder, part, before = _encoders[tokenizer], TaskContext.get().partitionId(), 0
-        end = np.array([end_id], np.int32).tobytes()
         for batch in batches:
             for rows in slices(batch, "text"):
-                found = [encoder.encode(t or "") + end for t in rows.column("text").to_pylist()]
-                ends = np.cumsum([0, *(len(x) // 4 for x in found)])
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(found), np.int32))
+                ids, sizes = encoder.encode(rows.column("text"))
+                ids = np.insert(ids, np.cumsum(sizes), end_id)
+                ends = np.concatenate([[0], np.cumsum(sizes + 1)])
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("key"), pa.array(np.full(len(found), part, np.int32)), pa.array(before + ends[:-1]),
+                    [rows.column("key"), pa.array(np.full(len(sizes), part, np.int32)), pa.array(before + ends[:-1]),
                      pa.array(np.diff(ends)), ids], ["doc_id", "part", "before", "n_tokens", "tokens"])
                 before += int(ends[-1])
 

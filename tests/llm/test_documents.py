@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from newsloom.llm import archives, contamination, languages, licenses, mixing, neighbours, overlaps, shards, tokens, toxicity
@@ -114,11 +115,16 @@ def test_token_round_trip(spark, docs):
     assert {(r.doc_id, r.ids_crc32) for r in rows} == sums
 
 
-@pytest.mark.parametrize("text", ["a  b", " a", "a ", "a\n b\n\nc", "x's don't I'LL", "é b c　d", "日本語 t\tq", "\n",
-                                  "x.\n\nY z", "A.B C..D!! e", "ÿß × µ ª", "x.\nY's q", "<|endoftext|> a"])
-def test_word_encoder_equals_tokenizer(text):
-    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    assert encoder.encode(text) == encoder.whole(text)
+ODD_TEXTS = ["a  b", " a", "a ", "a\n b\n\nc", "x's don't I'LL", "é b\xa0c\u3000d", "日本語 t\tq", "\n", "x.\n\nY z", "A.B C..D!! e",
+             "ÿß × µ ª", "x.\nY's q", "<|endoftext|> a", "", None, "a<|endoftext|>b", "e\u0301 =\u0338 x", "“q” r", "x\x1c y", "w" * 3000]
+
+
+def test_text_encoder_equals_tokenizer():
+    encoder = tokens.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for texts in (ODD_TEXTS, ODD_TEXTS[::-1]):  # the second time, from the table
+        ids, sizes = encoder.encode(pa.array(texts))
+        want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want
 
 
 def test_mix_reaches_targets(docs):
