@@ -80,20 +80,15 @@ def _blocks(words: DataFrame, classes: list[str], part: int) -> DataFrame:
     split; ``i`` and ``j`` name the parts of owners and visitors that meet.
     """
     length = F.length("word")
-    numbers = [(length - F.length(F.translate("word", c, ""))).cast("int") if c else F.lit(0) for c in classes]
-    base = 1 << 10  # longer runs of one class share a number, which only makes blocks larger
-
-    def block(shift: list[int]) -> Column:
-        key = F.lit(0).cast("bigint")
-        for n, s in zip(numbers, shift):
-            key = key * base + F.pmod(n - s, F.lit(base))
-        return key
-
-    owners = words.select("word", block([0] * len(classes)).alias("block"))
+    weights = [1 << 6 * i for i in range(len(classes))]  # sixty letters of one class or more only make blocks larger
+    number = sum((length - F.length(F.translate("word", c, ""))).cast("bigint") * w for c, w in zip(classes, weights) if c)
+    path = scratch_dir(words.sparkSession, "word-blocks")  # computed once, not for every visit
+    words.select("word", number.alias("block") if any(classes) else F.lit(0).cast("bigint").alias("block")).write.parquet(path)
+    owners = words.sparkSession.read.parquet(path)
     sizes = owners.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("parts"))
-    steps = _steps(len(classes))
-    visits = F.array(*[F.struct(block(s).alias("block"), F.lit(any(s)).alias("both")) for s in steps])
-    visitors = words.select("word", F.inline(visits))
+    steps = [(sum(n * w for n, w in zip(step, weights)), any(step)) for step in _steps(len(classes))]
+    visits = F.array(*[F.struct((F.col("block") - s).alias("block"), F.lit(both).alias("both")) for s, both in steps])
+    visitors = owners.select("word", F.inline(visits))
     own = F.pmod(F.xxhash64("word"), F.col("parts")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     return (owners.withColumn("both", F.lit(False)).join(sizes, "block").withColumn("i", own).withColumn("j", every)
