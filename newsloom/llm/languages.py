@@ -34,6 +34,8 @@ SCRIPTS = [
 ]
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 _TRIPLES = 1 << 16
+#: Bytes of text read at a time: letters take up to a hundred times their space while they are read.
+PART = 512 << 10
 _tables: list[np.ndarray] = []
 
 
@@ -110,7 +112,7 @@ class LanguageModel:
         """The best language of every word, with ``penalty`` for each change within a text."""
         scores = self.word_scores(letters)
         counts = np.diff(letters.first)
-        labels = np.zeros(len(scores), np.int8)
+        labels = np.zeros(len(scores), np.int32)
         order = np.argsort(-counts, kind="stable")
         while len(order) and counts[order[0]]:  # texts of similar length together, a word of each at a time
             size = max(1, min(len(order), 400_000 // counts[order[0]]))
@@ -141,7 +143,7 @@ def _viterbi(scores: np.ndarray, first: np.ndarray, counts: np.ndarray, penalty:
 
 
 def fit_languages(docs: DataFrame, rows: int = 4000, text: str = "text", lang: str = "lang", order: str = "doc_id",
-                  longest: int = 200_000) -> LanguageModel | None:
+                  longest: int = 20_000) -> LanguageModel | None:
     """Fit a model on at most ``rows`` labelled texts, chosen by a hash of ``order``.
 
     Texts of more than ``longest`` characters are not used for fitting, which bounds the sample.
@@ -165,7 +167,7 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, keep: list[str
         own = shared.value
         letters = Letters.read(column.to_pylist())
         names = own.names if own else []
-        labels = own.label(letters, penalty) if own else np.zeros(len(letters.starts), np.int8)
+        labels = own.label(letters, penalty) if own else np.zeros(len(letters.starts), np.int32)
         text_of = np.repeat(np.arange(len(column)), np.diff(letters.first))
         share = np.bincount(text_of * max(1, len(names)) + labels, letters.sizes,
                             len(column) * max(1, len(names))).reshape(len(column), -1)
@@ -183,7 +185,7 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, keep: list[str
         return [pred, score, pa.ListArray.from_arrays(pa.array(ends), spans)]
 
     return with_text_columns(docs, label, "lang_pred string, score double, spans array<struct<lang: string, words: int>>",
-                             keep, text)
+                             keep, text, most=PART)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.languages import LanguageModel, Letters
+from newsloom.llm.languages import PART, LanguageModel, Letters
 from newsloom.llm.words import mix, with_text_columns
 from newsloom.sources.tables import load
 
@@ -118,6 +118,7 @@ class ToxicityModel:
                     np.append(np.full(filters * len(WIDTHS), 0.5), -1.0),
                     LanguageModel.fit(*map(list, zip(*known_langs))) if known_langs else None)
         rows = np.concatenate([model.vocabulary.find(x).astype(np.int32) for x in words_of])
+        del words_of, once, known, word, text, bad, good, lift
         used = np.flatnonzero(~kept_out & (np.diff(first) > 0))
         balance = np.where(toxic == 1, (1 - toxic).sum(), toxic.sum()) / len(toxic)
         for _ in range(epochs):
@@ -225,11 +226,12 @@ def _fit_stored(rows: pa.Table) -> pa.Table:
     models = []
     if 0 < toxic.sum() < len(toxic):
         models.append(pickle.dumps(ToxicityModel.fit(rows.column("text").to_pylist(), toxic, rows.column("lang").to_pylist())))
+        pa.default_memory_pool().release_unused()
     return pa.table({"model": pa.array(models, pa.binary())})
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 1500, key: str = "doc_id", text: str = "text",
-                 lang: str = "lang", label: str = "toxic", longest: int = 200_000) -> ToxicityModel | None:
+                 lang: str = "lang", label: str = "toxic", longest: int = 20_000) -> ToxicityModel | None:
     """Fit a classifier on at most ``rows`` toxic and ``2 * rows`` other documents, chosen by a hash of their id.
 
     Texts of more than ``longest`` characters are not used for fitting, which bounds the sample.  One task trains on it;
@@ -257,7 +259,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, keep: list[str]
         return [found, (found >= 0.5).astype(np.int32), found < 0.5]
 
     scored = with_text_columns(docs, score, "score double, predicted int, clean boolean", keep, text,
-                               "clean" if only_clean else None)
+                               "clean" if only_clean else None, PART)
     return scored.drop("clean")
 
 

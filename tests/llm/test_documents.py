@@ -136,6 +136,40 @@ def test_mix_reaches_targets(docs):
     assert targets["a"] == 300 and targets[None] == 30 and sum(targets.values()) == pytest.approx(1210)
 
 
+def test_mix_keeps_columns_of_any_name(spark, docs):
+    names = ["s", "c", "low", "last", "whole", "target", "source_size", "copies", "missing", "rank", "at", "size"]
+    wide = docs.select("*", *(shards.F.lit(f"own {n}").alias(n) for n in names))
+    mixed = mixing.mix_documents(wide)
+    assert mixed.columns == wide.columns
+    rows = mixed.collect()
+    assert rows and all(r[n] == f"own {n}" for r in rows for n in names)
+    assert Counter(r.doc_id for r in rows) == Counter(r.doc_id for r in mixing.mix_documents(docs).collect())
+
+
+def test_components_match_union_find(spark):
+    """A long chain, a star, a triangle with repeated and reversed links, and a link of a set with itself."""
+    rng = np.random.default_rng(6)
+    keys = [int(k) for k in rng.integers(-2**63, 2**63 - 1, 400)]
+    links = ([(keys[i], keys[i + 1]) for i in range(150)] + [(keys[200], keys[i]) for i in range(201, 300)]
+             + [(keys[310], keys[311]), (keys[311], keys[312]), (keys[312], keys[310]), (keys[310], keys[312])] + [(keys[320], keys[320])])
+    want = {k: k for k in keys}
+    for a, b in links:
+        low, high = sorted((want[a], want[b]))
+        want = {k: low if v == high else v for k, v in want.items()}
+    got = overlaps._components(spark.createDataFrame(links, "src long, dst long")).collect()
+    assert {r.set_key: r.component for r in got} == {k: want[k] for a, b in links if a != b for k in (a, b)}
+    assert len(got) == len({r.set_key for r in got})
+
+
+def test_more_than_127_languages():
+    """Invented languages, each with a letter of its own."""
+    names = [f"l{i:03}" for i in range(150)]
+    texts = [" ".join([chr(0x4E00 + i) * 3] * 20) for i in range(150)]
+    model = languages.LanguageModel.fit(texts, names)
+    labels = model.label(languages.Letters.read(texts), 12.0)
+    assert [model.names[i] for i in labels[::20]] == names
+
+
 def test_shards_are_a_permutation(spark, docs):
     for n in (1, 2, 5, 1000):
         permutation = shards.Permutation(n, 7)
