@@ -71,12 +71,12 @@ def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 
 def _by_source(rows: DataFrame, table: DataFrame) -> DataFrame:
-    return rows.join(table, rows["__source"].eqNullSafe(table["s"])).drop("s")
+    return rows.join(table, rows["__source"].eqNullSafe(table["__s"])).drop("__s")
 
 
 def _rank() -> F.Column:
     """Odds of the random number by odds of inclusion, as a number from 0 to 1; certain documents come first."""
-    chance = F.least(F.col("c") * F.col("__favour"), F.lit(1.0))
+    chance = F.least(F.col("__c") * F.col("__favour"), F.lit(1.0))
     drawn, odds = F.col("__random") * (1 - chance), (1 - F.col("__random")) * chance
     return F.when(drawn + odds > 0, drawn / (drawn + odds)).otherwise(F.lit(1.0))
 
@@ -100,32 +100,32 @@ def _plan(spark: SparkSession, drawn: DataFrame, weights, share, most, levels: i
             break
         width = ranges ** -level
         state = _table(spark, [(s, factor[s], low[s], missing[s]) for s in open_],
-                       "s string, c double, low double, missing double")
-        at = F.floor((F.col("rank") - F.col("low")) / F.lit(width))
+                       "__s string, __c double, __low double, __missing double")
+        at = F.floor((F.col("rank") - F.col("__low")) / F.lit(width))
         counted = (_by_source(drawn, state).withColumn("rank", _rank()).withColumn("at", at)
                    .where(F.col("at").between(0, ranges))
-                   .groupBy("__source", "at", "low", "missing").agg(F.sum("__size").alias("n")))
+                   .groupBy("__source", "at", "__low", "__missing").agg(F.sum("__size").alias("n")))
         before = F.sum("n").over(Window.partitionBy("__source").orderBy("at")) - F.col("n")
-        cut = (counted.withColumn("before", before).where("before <= missing")
-               .groupBy("__source").agg(F.max(F.struct("at", "before", "low", "missing")).alias("x")))
+        cut = (counted.withColumn("before", before).where("before <= __missing")
+               .groupBy("__source").agg(F.max(F.struct("at", "before", F.col("__low").alias("low"), F.col("__missing").alias("missing"))).alias("x")))
         for r in cut.collect():
             low[r["__source"]] = r.x.low + r.x.at * width
             missing[r["__source"]] = r.x.missing - r.x.before
     last = {}
     if open_:  # the document that best fits the words still missing
         state = _table(spark, [(s, factor[s], low[s], missing[s]) for s in open_],
-                       "s string, c double, low double, missing double")
-        rest = _by_source(drawn, state).withColumn("rank", _rank()).where("rank >= low and __size < 2 * missing")
-        misfit = F.struct(F.abs(F.col("__size") - F.col("missing")), "__random")
+                       "__s string, __c double, __low double, __missing double")
+        rest = _by_source(drawn, state).withColumn("rank", _rank()).where("rank >= __low and __size < 2 * __missing")
+        misfit = F.struct(F.abs(F.col("__size") - F.col("__missing")), "__random")
         last = {r["__source"]: r.random for r in
                 rest.groupBy("__source").agg(F.min_by("__random", misfit).alias("random")).collect()}
     return _table(spark, [(s, whole[s], factor[s], low[s], last.get(s, -1.0), sizes[s], float(targets[s])) for s in sizes],
-                  "s string, whole int, c double, low double, last double, source_size bigint, target double")
+                  "__s string, __whole int, __c double, __low double, __last double, __source_size bigint, __target double")
 
 
 def _with_copies(drawn: DataFrame, plan: DataFrame) -> DataFrame:
-    taken = ((F.col("c") > 0) & (_rank() < F.col("low"))) | (F.col("__random") == F.col("last"))
-    return _by_source(drawn, plan).withColumn("copies", F.col("whole") + taken.cast("int"))
+    taken = ((F.col("__c") > 0) & (_rank() < F.col("__low"))) | (F.col("__random") == F.col("__last"))
+    return _by_source(drawn, plan).withColumn("__copies", F.col("__whole") + taken.cast("int"))
 
 
 def mix_sizes(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -140,8 +140,9 @@ def mix_sizes(docs: DataFrame, key: str = "doc_id", text: str = "text", source:
     drawn.select(F.col(key).alias("__key"), "__source", "__size", "__favour", "__random").write.parquet(path)
     drawn = spark.read.parquet(path)
     return _with_copies(drawn, _plan(spark, drawn, weights, share, most)).select(
-        F.col("__key").alias(key), F.col("__size").alias("size"), "source_size", "target", "copies",
-        (F.col("copies") * F.col("__size")).alias("taken"))
+        F.col("__key").alias(key), F.col("__size").alias("size"), F.col("__source_size").alias("source_size"),
+        F.col("__target").alias("target"), F.col("__copies").alias("copies"),
+        (F.col("__copies") * F.col("__size")).alias("taken"))
 
 
 def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -152,8 +153,8 @@ def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sour
     drawn = _with_draw(docs, key, text, source, seed)
     drawn.select("__source", "__size", "__favour", "__random").write.parquet(path)
     plan = _plan(spark, spark.read.parquet(path), weights, share, most)
-    return (_with_copies(drawn, plan).where("copies > 0")
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
+    return (_with_copies(drawn, plan).where("__copies > 0")
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
