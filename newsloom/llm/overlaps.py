@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm.words import VISIBLE, mix, read_words, slices, with_text_columns
-from newsloom.operators.graph import connected_components
 from newsloom.session import scratch_dir
 from newsloom.sources.tables import load
 
@@ -211,12 +210,31 @@ def _link(width: int, percent: int):
 
 
 def _components(edges: DataFrame) -> DataFrame:
-    """``set_key, component`` for every set with a link."""
-    path = scratch_dir(edges.sparkSession, "edges")  # the search reads its edges several times
-    edges.select(F.lit(0).alias("tenant_id"), "src", "dst").write.parquet(path)
-    edges = edges.sparkSession.read.parquet(path)
-    ends = edges.select("tenant_id", F.explode(F.array("src", "dst")).alias("id")).distinct()
-    return connected_components(ends, edges).select(F.col("article_id").alias("set_key"), "component")
+    """``set_key, component`` for every set with a link; the component is the smallest key reachable by links.
+
+    In each round every set joins its smallest neighbour, and links between joined sets become links between
+    those.  Keys are hashes, so each round leaves about half the sets at most, however long the chains.
+    """
+    spark, path, n = edges.sparkSession, scratch_dir(edges.sparkSession, "components"), 0
+    edges.where("src != dst").select("src", "dst").distinct().write.parquet(f"{path}/links-0")
+    while not (links := spark.read.parquet(f"{path}/links-{n}")).isEmpty():
+        ends = links.select(F.inline(F.array(F.struct(F.col("src").alias("set_key"), F.col("dst").alias("other")),
+                                             F.struct(F.col("dst").alias("set_key"), F.col("src").alias("other")))))
+        (ends.groupBy("set_key").agg(F.min("other").alias("low"))
+         .select("set_key", F.least("set_key", "low").alias("component")).write.parquet(f"{path}/joined-{n}"))
+        joined = _sent(spark.read.parquet(f"{path}/joined-{n}"))
+        moved = lambda side: joined.select(F.col("set_key").alias(side), F.col("component").alias(f"new_{side}"))
+        (links.join(moved("src"), "src").join(moved("dst"), "dst").where("new_src != new_dst")
+         .select(F.least("new_src", "new_dst").alias("src"), F.greatest("new_src", "new_dst").alias("dst")).distinct()
+         .write.parquet(f"{path}/links-{n + 1}"))
+        n += 1
+    if not n:
+        return spark.createDataFrame([], "set_key bigint, component bigint")
+    found = spark.read.parquet(f"{path}/joined-0")
+    for i in range(1, n):
+        later = spark.read.parquet(f"{path}/joined-{i}").select(F.col("set_key").alias("component"), F.col("component").alias("further"))
+        found = found.join(_sent(later), "component", "left").select("set_key", F.coalesce("further", "component").alias("component"))
+    return found
 
 
 def _sent(table: DataFrame, most: int = 1_000_000) -> DataFrame:
