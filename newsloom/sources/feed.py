@@ -10,6 +10,8 @@ aside as rejects, so nothing is silently lost.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -78,6 +80,22 @@ def feed_summary(versions: DataFrame) -> DataFrame:
                     F.col("_latest.updated_at").alias("updated_at")))
 
 
+def similarity_lines(similar: DataFrame, updated_at: datetime) -> DataFrame:
+    """Ranked lists ``tenant_id, article_id, rank, similar_id`` as feed lines, one object each.
+
+    Creation dates are unknown (0).  The feed has no way to write an id with a comma or a closing brace, so articles
+    with such ids get no line and are left out of the lists of others.
+    """
+    odd = r"[,}]"
+    ids = F.transform(F.array_sort(F.collect_list(F.struct("rank", "similar_id"))), lambda x: x["similar_id"])
+    lists = (similar.where(~F.col("article_id").rlike(odd) & ~F.col("similar_id").rlike(odd))
+             .groupBy("tenant_id", "article_id").agg(F.array_join(ids, ",").alias("similar")))
+    line = F.to_json(F.struct(F.col("article_id").alias("article"), F.col("similar").alias("similarArticles"),
+                              F.lit(0).alias("createdDate"), F.lit(int(updated_at.timestamp() * 1000)).alias("updatedDate")))
+    key = F.concat("tenant_id", F.lit(updated_at.strftime("/similar/%Y/%m/%d/feed-clicks.json")))
+    return lists.select("tenant_id", key.alias("file_key"), line.alias("line"))
+
+
 def strict_json_objects(lines: DataFrame) -> DataFrame:
     """Back-to-back JSON objects split into one record each, keeping whatever keys they have.
 
