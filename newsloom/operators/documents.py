@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.sources.clicks import CLICK_DOCUMENT_KEYS, field_at, split_lines
@@ -37,11 +37,17 @@ def index_name(hour: Column, daily: bool) -> Column:
     return F.lit("clicks")
 
 
-def index_records(lines: DataFrame, daily: bool = False) -> DataFrame:
-    """``index, file_key, click`` for every non-blank line, repeats kept."""
+def index_documents(lines: DataFrame, daily: bool = False) -> DataFrame:
+    """``index, id, document`` for every non-blank line, repeats kept.
+
+    The id is the file key, ``#`` and the place of the click in the file's document, from 1.
+    """
     objects = _objects(lines).where(~F.col("_blank"))
-    return objects.select(index_name(F.col("hour"), daily).alias("index"), "file_key", "click")
+    place = F.row_number().over(Window.partitionBy("file_key").orderBy("click"))
+    return objects.select(index_name(F.col("hour"), daily).alias("index"),
+                          F.concat("file_key", F.lit("#"), place.cast("string")).alias("id"), F.to_json("click").alias("document"))
 
 
-def index_documents(records: DataFrame) -> DataFrame:
-    return records.select("index", "file_key", F.to_json("click").alias("document"))
+def file_key_of(document_id: Column) -> Column:
+    """The log file of a document id."""
+    return F.regexp_replace(document_id, "#[0-9]+$", "")

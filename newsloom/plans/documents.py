@@ -4,42 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from newsloom.operators import approx
 from newsloom.operators import documents as docs
 from newsloom.plans.inputs import classified_lines_sql, clicks_sql, window_clicks
 from newsloom.session import scratch_dir
+from newsloom.sinks.bulk import read_bulk_files, write_bulk_files
 from newsloom.sources.clicks import CLICK_DOCUMENT_KEYS
 from newsloom.sources.tables import load
 
-INDEX_RECORD_SCHEMA = StructType([
-    StructField("file_key", StringType(), True),
-    StructField("click", StructType([StructField(k, StringType(), True) for k in CLICK_DOCUMENT_KEYS]), True),
-    StructField("index", StringType(), True),
-])
-
-
 def click_file_documents(spark: SparkSession, root: str) -> DataFrame:
     """One JSON document of all its clicks per click-log file."""
     return docs.file_documents(load(spark, root, "click_lines"))
 
 
-def write_index_records(records: DataFrame, folder: str) -> None:
-    """Newline-delimited JSON, one folder per index name."""
-    records.write.mode("errorifexists").partitionBy("index").json(folder)
+def click_index_bulk_load(spark: SparkSession, root: str, daily: bool = False, out: str | None = None) -> DataFrame:
+    """The click index as bulk files, read back: every document with its index and id.
 
+    A rerun gives the same ids, so loading the files again replaces each document by itself.
+    """
+    folder = out or scratch_dir(spark, "index")
+    write_bulk_files(docs.index_documents(load(spark, root, "click_lines"), daily), folder)
+    return read_bulk_files(spark, folder)
 
-def read_index_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return docs.index_documents(spark.read.schema(INDEX_RECORD_SCHEMA).json(folder))
 
-
-def click_index_documents(spark: SparkSession, root: str, daily: bool = False,
-                          out: str | None = None) -> DataFrame:
-    """Index documents of every click line, written per index and read back."""
-    folder = out or scratch_dir(spark, "index")
-    write_index_records(docs.index_records(load(spark, root, "click_lines"), daily), folder)
-    return read_index_documents(spark, folder)
+def click_index_documents(spark: SparkSession, root: str, daily: bool = False, out: str | None = None) -> DataFrame:
+    """Index documents of every click line with their log file, from the bulk files of ``click_index_bulk_load``."""
+    return click_index_bulk_load(spark, root, daily, out).select("index", docs.file_key_of(F.col("id")).alias("file_key"), "document")
 
 
 def approx_article_reach(spark: SparkSession, root: str) -> DataFrame:
@@ -82,6 +73,11 @@ CLICK_INDEX_DOCUMENTS_SQL = f"""
 SELECT 'clicks' AS index, file_key, {_object_sql()} AS document
 FROM ({classified_lines_sql()}) AS c WHERE NOT _blank"""
 
+CLICK_INDEX_BULK_LOAD_SQL = f"""
+SELECT 'clicks' AS index,
+       file_key || '#' || row_number() OVER (PARTITION BY file_key ORDER BY {_ORDER}) AS id, {_object_sql()} AS document
+FROM ({classified_lines_sql()}) AS c WHERE NOT _blank"""
+
 APPROX_TOP_ARTICLES_SQL = f"""
 SELECT tenant_id, CAST(rank AS INTEGER) AS rank, article_id, clicks FROM (
   SELECT tenant_id, article_id, CAST(count(*) AS DOUBLE) AS clicks,

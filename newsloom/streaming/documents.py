@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.operators import documents as docs
-from newsloom.plans.documents import INDEX_RECORD_SCHEMA
+from newsloom.sinks.bulk import read_bulk_files, write_bulk_files
 from newsloom.streaming.sources import run_until_done
 
 
@@ -29,16 +29,20 @@ def read_click_documents(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_search_index(lines: DataFrame, out: str, checkpoint: str, daily: bool = False,
                         prefix: str | None = None) -> None:
-    """One index document per arriving log line, as newline-delimited JSON per index folder.
+    """Bulk files with one index document per arriving log line, in a folder per batch and index.
 
-    The file sink logs every committed file under ``_spark_metadata``; readers of ``out`` see
-    exactly the committed batches, so restarts and replays neither lose nor repeat a line.
+    A document's id follows from its log file, which lies whole in one batch, so ids don't depend on the order of
+    arrival.  A replayed batch replaces its own files.
     """
     if prefix:
         lines = lines.where(F.col("file_key").startswith(prefix))
-    records = docs.index_records(lines, daily)
-    run_until_done(records.writeStream.format("json").partitionBy("index").option("path", out), checkpoint)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_bulk_files(docs.index_documents(batch, daily), f"{out}/batch={batch_id}", mode="overwrite")
+
+    run_until_done(lines.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def read_search_index(spark: SparkSession, out: str) -> DataFrame:
-    return docs.index_documents(spark.read.schema(INDEX_RECORD_SCHEMA).json(out))
+    """``index, file_key, document`` of all batches."""
+    return read_bulk_files(spark, out).select("index", docs.file_key_of(F.col("id")).alias("file_key"), "document")

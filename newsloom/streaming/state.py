@@ -9,7 +9,7 @@ existing table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import cache
 
@@ -20,7 +20,7 @@ from newsloom.functions.text import is_decimal_digits
 from newsloom.functions.time import as_utc, in_hour_window
 from newsloom.operators import history as hist
 from newsloom.operators import popularity as pop
-from newsloom.plans.stores import HISTORY_KEY, history_table, store_trending
+from newsloom.plans.stores import HISTORY_KEY, history_table
 from newsloom.sinks.store import ChangeTable, PartitionedTable, VersionedTable, upsert
 from newsloom.sources import clicks as click_log
 from newsloom.streaming.sources import run_until_done
@@ -51,11 +51,11 @@ def _consume(batch: DataFrame) -> None:
     batch.write.format("noop").mode("overwrite").save()
 
 
-def fold_counts(batch: DataFrame, table: PartitionedTable, tag: str) -> None:
-    """Replace the hour partitions a batch touches with their updated running totals."""
+def fold_counts(batch: DataFrame, table: PartitionedTable, tag: str, drop: Sequence[str] = ()) -> None:
+    """Replace the hour partitions a batch touches with their updated running totals, and drop others."""
     current = table.read(seed=batch.limit(0))
     touched = current.join(batch.select("hour").distinct(), "hour", "left_semi").select(*current.columns)
-    table.write(upsert(touched, batch, COUNT_KEY), note=tag)
+    table.write(upsert(touched, batch, COUNT_KEY), note=tag, drop=drop)
 
 
 def stream_hourly_counts(lines: DataFrame, store: str, checkpoint: str) -> None:
@@ -171,7 +171,8 @@ def stream_trending(lines: DataFrame, dates: DataFrame, store: str, checkpoint:
     """Refresh each tenant's trending list after every batch, over the newest folder hour seen.
 
     Counts per folder hour are kept as in ``stream_hourly_counts``; after a batch the list is
-    recomputed for ``as_of`` = the end of the newest hour seen and replaces the stored rows.
+    recomputed for ``as_of`` = the end of the newest hour seen and replaces all stored rows, so a site whose
+    clicks or articles are too old has no list any more.  Counts of hours that had left the window before the batch are dropped.
     ``dates`` is the feed's article dates, read whole as a static table.
     """
     spark, tag_of = lines.sparkSession, _batch_tags(lines.sparkSession, checkpoint)
@@ -185,7 +186,9 @@ def stream_trending(lines: DataFrame, dates: DataFrame, store: str, checkpoint:
             _consume(batch)
             return
         if not _committed(count_table, tag_of(batch_id)):
-            fold_counts(batch, count_table, tag_of(batch_id))
+            newest = _newest_hour(count_table)
+            gone = [p for p in count_table.partitions() if as_utc(p) <= newest - timedelta(hours=hours)]
+            fold_counts(batch, count_table, tag_of(batch_id), gone)
         else:
             _consume(batch)
         newest = _newest_hour(count_table)
@@ -196,6 +199,6 @@ def stream_trending(lines: DataFrame, dates: DataFrame, store: str, checkpoint:
         window = totals.where(in_hour_window("hour", as_of, hours)) \
             .groupBy("tenant_id", "article_id").agg(F.sum("clicks").alias("clicks"))
         trend = pop.trending(pop.dated_counts(window, dates), as_of, days, k)
-        store_trending(trend, trending_table, as_of, note=tag_of(batch_id))
+        trending_table.write(trend.withColumn("updated_at", F.lit(as_of)), note=tag_of(batch_id))
 
     run_until_done(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.operators import documents as docs
-from newsloom.sinks.store import PartitionedTable
+from newsloom.sinks.store import PartitionedTable, VersionedTable
 from newsloom.streaming.documents import (read_click_documents, read_search_index, stream_click_documents,
                                           stream_search_index)
 from newsloom.streaming.sources import raw_log_stream
-from newsloom.streaming.state import read_history, stream_history, stream_hourly_counts, stream_recent_clicks
+from newsloom.streaming.state import read_history, stream_history, stream_hourly_counts, stream_recent_clicks, stream_trending
 
 # Invented log files: tenant/yyyy/MM/dd/HH/name -> lines.
 FILES = {
@@ -50,6 +50,41 @@ def test_restarts_neither_lose_nor_repeat(spark, workdir):
     assert read_search_index(spark, f"{workdir}/out").count() == 6
 
 
+def test_streamed_index_equals_one_batch(spark, workdir):
+    """Ids don't depend on the order of arrival, and each document is a line of its own after its action line."""
+    from newsloom.sinks.bulk import read_bulk_files, write_bulk_files
+    from newsloom.sources.raw import raw_click_lines
+
+    for part in (LATE, FILES):
+        land(f"{workdir}/in", part)
+        stream_search_index(raw_log_stream(spark, f"{workdir}/in", 1), f"{workdir}/out", f"{workdir}/ck", daily=True)
+    write_bulk_files(docs.index_documents(raw_click_lines(spark, f"{workdir}/in"), daily=True), f"{workdir}/batch")
+    streamed, batch = ({tuple(r) for r in read_bulk_files(spark, f"{workdir}/{x}").collect()} for x in ("out", "batch"))
+    assert streamed == batch and len(batch) == 6 and len({r[1] for r in batch}) == 6
+    lines = [x.value for x in spark.read.text(f"{workdir}/batch/index=clicks-2025.03.07").collect()]
+    assert list(map(json.loads, lines)) == [
+        {"index": {"_index": "clicks-2025.03.07", "_id": "site/2025/03/07/01/clicks-c.csv#1"}},
+        {"visitedDate": "1741309200000", "articleId": "104", "userId": "7"}]
+
+
+def test_trending_drops_sites_without_a_list(spark, workdir):
+    """A site that only has clicks before the window of the newest hour keeps no rows, and old counts go."""
+    dates = spark.createDataFrame([(t, a) for t in ("site", "old") for a in ("101", "104")], "tenant_id string, article_id string") \
+        .withColumn("created_at", F.to_timestamp(F.lit("2025-03-08 00:00:00")))
+    run = lambda: stream_trending(raw_log_stream(spark, f"{workdir}/in"), dates, f"{workdir}/store", f"{workdir}/ck")
+    read = lambda: {(r.tenant_id, r.article_id, r.clicks) for r in VersionedTable(spark, f"{workdir}/store/trending").read().collect()}
+    land(f"{workdir}/in", {"old/2025/03/09/10/clicks-z.csv": ["1,104,7"]})
+    run()
+    assert read() == {("old", "104", 1)}
+    land(f"{workdir}/in", FILES)
+    run()
+    assert read() == {("site", "101", 3)}
+    land(f"{workdir}/in", {"site/2025/03/09/23/clicks-y.csv": ["1,101,5"]})
+    run()
+    assert read() == {("site", "101", 4)}
+    assert PartitionedTable(spark, f"{workdir}/store/counts", "hour").partitions() == ["2025-03-09 22:00:00", "2025-03-09 23:00:00"]
+
+
 def test_running_counts_include_late_files(spark, workdir):
     land(f"{workdir}/in", FILES)
     stream_hourly_counts(raw_log_stream(spark, f"{workdir}/in", 1), f"{workdir}/counts", f"{workdir}/ck")
@@ -73,7 +108,7 @@ def test_recent_clicks_keep_two_days(spark, workdir):
 def test_index_names_by_day(spark):
     lines = spark.createDataFrame([("s", None, "k", "1,2,3")], "tenant_id string, hour timestamp, file_key string, line string")
     lines = lines.withColumn("hour", F.to_timestamp(F.lit("2025-03-09 22:00:00")))
-    assert docs.index_records(lines, daily=True).first()["index"] == "clicks-2025.03.09"
+    assert docs.index_documents(lines, daily=True).first()["index"] == "clicks-2025.03.09"
 
 
 def test_batch_scan_of_raw_hour_folders(spark, workdir):
