@@ -49,27 +49,31 @@ def collaborative(spark: SparkSession, root: str) -> DataFrame:
 class TasteInputs:
     """The intermediate results of one taste run, built lazily and shared between outputs.
 
-    With ``persist`` (the default) the few inputs that several outputs reuse are kept: the
-    window's clicks in their compact four-column form (never the raw lines), the one-row-per-
-    article feed summary and the merged histories.  Persisted data lost with an executor is
-    recomputed from the scans.  ``release`` drops them.
+    ``lines`` are the click lines of the run's window, ``feed_lines`` the whole feed and ``history_table`` the stored
+    histories.  With ``persist``, for runs with several outputs, the few inputs that these share are kept: the
+    window's clicks in their compact four-column form (never the raw lines), the one-row-per-article feed summary and the
+    merged histories.  Persisted data lost with an executor is recomputed from the scans.  ``release`` drops them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = 4,
-                 persist: bool = True):
-        self.spark, self.root, self.as_of, self.hours = spark, root, as_utc(as_of), hours
-        self.persist = persist
-        lines = load(spark, root, "click_lines")
-        classified = click_log.classify_lines(click_log.window_lines(lines, self.as_of, hours))
-        versions, feed_rejects = feed.parse_feed(load(spark, root, "feed_lines"))
+    def __init__(self, lines: DataFrame, feed_lines: DataFrame, history_table: DataFrame, as_of=DEFAULT_AS_OF,
+                 persist: bool = False):
+        self.spark, self.as_of, self.persist = lines.sparkSession, as_utc(as_of), persist
+        classified = click_log.classify_lines(lines)
+        versions, feed_rejects = feed.parse_feed(feed_lines)
         self.clicks = self._keep(click_log.clicks_from(classified))
         self.click_rejects = click_log.rejects_from(classified)
         self.feed_rejects = feed_rejects
         self.summary = self._keep(feed.feed_summary(versions))
-        self.history_table = load(spark, root, "user_history")
+        self.history_table = history_table
         self._merged = None
         self._kept = [df for df in (self.clicks, self.summary) if persist]
 
+    @classmethod
+    def load(cls, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = 4, persist: bool = False) -> TasteInputs:
+        """The inputs of a data folder, with the same window of ``hours`` for every tenant."""
+        lines = click_log.window_lines(load(spark, root, "click_lines"), as_utc(as_of), hours)
+        return cls(lines, load(spark, root, "feed_lines"), load(spark, root, "user_history"), as_of, persist)
+
     def _keep(self, df: DataFrame) -> DataFrame:
         return df.persist() if self.persist else df
 

@@ -40,14 +40,14 @@ def lookup_lists(readers: DataFrame, lists: DataFrame) -> DataFrame:
 
 def collaborative_lookup(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = 3) -> DataFrame:
     """The collaborative list of every taste reader (readers with a ranked list)."""
-    ranked = TasteInputs(spark, root, as_of, hours).ranked()
+    ranked = TasteInputs.load(spark, root, as_of, hours).ranked()
     return lookup_lists(ranked, collaborative(spark, root))
 
 
 def blended_lists(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = 3,
                   min_items: int = 12) -> DataFrame:
     """Collaborative, then taste, then trending, for every taste reader."""
-    inputs = TasteInputs(spark, root, as_of, hours)
+    inputs = TasteInputs.load(spark, root, as_of, hours)
     return ranking.blend(inputs.ranked(), collaborative(spark, root), pop.trending_lists(inputs.trending()),
                          min_items)
 
@@ -69,8 +69,9 @@ def hybrid_recommendations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     """
     as_of = as_utc(as_of)
     store = store or scratch_dir(spark, "hybrid-store")
-    run = run_taste(spark, root, store, as_of, hours)
-    inputs, trend = run["inputs"], pop.trending_lists(run["trending"])
+    inputs = TasteInputs.load(spark, root, as_of, hours, persist=True)
+    run = run_taste(inputs, store)
+    trend = pop.trending_lists(run["trending"])
     collab = collaborative(spark, root) if use_collaborative else None
     blended = ranking.blend(run["ranked"], collab, trend, min_blend)
     finished = ranking.rerank_lists(blended, inputs.active, as_of)
@@ -79,6 +80,9 @@ def hybrid_recommendations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     table = VersionedTable(spark, f"{store}/recommendations")
     table.write(upsert(table.read(seed=records.limit(0)), records, KEY))
     inputs.release()
+    run["lists"].unpersist()
+    run["trending"].unpersist()
+    run["merged"].unpersist()
     return lists
 
 

@@ -7,12 +7,9 @@ the one-row-per-article feed summary are persisted and feed every output.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.time import as_utc
 from newsloom.operators import history as hist
 from newsloom.operators import popularity as pop
 from newsloom.operators import ranking, taste
@@ -53,7 +50,7 @@ def unread_candidates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours
 
 def dated_candidates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = 4) -> DataFrame:
     """Unread candidates that are active articles, with their dates."""
-    return TasteInputs(spark, root, as_of, hours).dated_candidates
+    return TasteInputs.load(spark, root, as_of, hours).dated_candidates
 
 
 def candidate_lists(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = 4) -> DataFrame:
@@ -64,19 +61,18 @@ def candidate_lists(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours:
 def recency_ranked_lists(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = 4,
                          days: float = 2) -> DataFrame:
     """Per reader, distinct fresh candidates, newest first."""
-    return TasteInputs(spark, root, as_of, hours).ranked(days)
+    return TasteInputs.load(spark, root, as_of, hours).ranked(days)
 
 
 def trending_backfill(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = 4,
                       min_items: int = 20) -> DataFrame:
     """Recency-ranked lists with the tenant's trending list appended when short."""
-    inputs = TasteInputs(spark, root, as_of, hours)
+    inputs = TasteInputs.load(spark, root, as_of, hours)
     return ranking.with_trending(inputs.ranked(), pop.trending_lists(inputs.trending()), min_items)
 
 
-def run_taste(spark: SparkSession, root: str, store: str, as_of: datetime | str = DEFAULT_AS_OF,
-              hours: int = 4, min_items: int = 20, source: str = "taste") -> dict[str, DataFrame]:
-    """One taste run over every tenant, writing its outputs to the tables under ``store``.
+def run_taste(inputs: TasteInputs, store: str, min_items: int = 20, source: str = "taste") -> dict[str, DataFrame]:
+    """One taste run over every tenant of its inputs, writing its outputs to the tables under ``store``.
 
     Writes, each as a new committed version: the rejected click lines and feed objects, the
     trending table (each tenant with a list is replaced whole), the history table (active
@@ -84,8 +80,7 @@ def run_taste(spark: SparkSession, root: str, store: str, as_of: datetime | str
     recommendations table (each reader's backfilled list, stamped with run time and source).
     Returns the run's outputs as DataFrames; ``lists`` is persisted.
     """
-    as_of = as_utc(as_of)
-    inputs = TasteInputs(spark, root, as_of, hours)
+    spark, as_of = inputs.spark, inputs.as_of
     VersionedTable(spark, f"{store}/rejects/click_lines").write(inputs.click_rejects, note="taste")
     VersionedTable(spark, f"{store}/rejects/feed_objects").write(inputs.feed_rejects, note="taste")
 
@@ -106,7 +101,16 @@ def run_taste(spark: SparkSession, root: str, store: str, as_of: datetime | str
     records = lists.withColumn("updated_at", F.lit(as_of)).withColumn("source", F.lit(source))
     recommendations = VersionedTable(spark, f"{store}/recommendations")
     recommendations.write(upsert(recommendations.read(seed=records.limit(0)), records, ["tenant_id", "user_id"]))
-    return {"lists": lists, "ranked": ranked, "trending": trend, "merged": merged, "inputs": inputs}
+    return {"lists": lists, "ranked": ranked, "trending": trend, "merged": merged}
+
+
+def taste_lists(inputs: TasteInputs, store: str) -> DataFrame:
+    """The backfilled lists of one taste run; everything else that the run kept is released."""
+    run = run_taste(inputs, store)
+    inputs.release()
+    run["trending"].unpersist()
+    run["merged"].unpersist()
+    return run["lists"]
 
 
 def taste_recommendations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = 4,
@@ -116,12 +120,7 @@ def taste_recommendations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, h
     ``store`` is the folder of the keyed tables; a new folder under the checkpoint root when not
     given.
     """
-    store = store or scratch_dir(spark, "taste-store")
-    run = run_taste(spark, root, store, as_of, hours)
-    run["inputs"].release()
-    run["trending"].unpersist()
-    run["merged"].unpersist()
-    return run["lists"]
+    return taste_lists(TasteInputs.load(spark, root, as_of, hours, persist=True), store or scratch_dir(spark, "taste-store"))
 
 
 # Reference SQL --------------------------------------------------------------------------------

@@ -7,6 +7,7 @@ jobs read, so every job runs unchanged on either source.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,20 +35,26 @@ def _exists(spark: SparkSession, pattern: str) -> bool:
     return matches is not None and len(matches) > 0
 
 
+def _text_lines(spark: SparkSession, patterns: list[str]) -> DataFrame | None:
+    """Lines of the files that match any pattern, ended by line feeds only; None if there are no such files."""
+    found = [p for p in patterns if _exists(spark, p)]
+    return spark.read.option("lineSep", "\n").text(found) if found else None
+
+
 def raw_click_lines(spark: SparkSession, root: str, as_of: datetime | str | None = None,
-                    hours: int | None = None) -> DataFrame:
+                    hours: int | Mapping[str, int] | None = None) -> DataFrame:
     """Log lines of the hour folders in the window (every folder when no window is given).
 
-    One scan over a brace glob of the window's folders: hours without a folder are skipped, and
-    a window with no folder at all gives an empty result.  The line reader splits on ``\\n``,
-    ``\\r\\n`` and ``\\r``, so no line keeps a carriage return.
+    ``hours`` can name the tenants to read, each with a window of its own; the folders of other tenants and hours
+    are never listed.  Hours without a folder are skipped, and a window with no folder at all gives an empty result.
     """
     root = root.rstrip("/")
-    folders = "*/*/*/*" if as_of is None else "{" + ",".join(window_hour_folders(as_of, hours)) + "}"
-    pattern = f"{root}/*/{folders}/*"
-    if not _exists(spark, pattern):
+    windows = hours if isinstance(hours, Mapping) else {"*": hours}
+    folders = {tenant: "*/*/*/*" if as_of is None else "{" + ",".join(window_hour_folders(as_of, n)) + "}"
+               for tenant, n in windows.items()}
+    lines = _text_lines(spark, [f"{root}/{tenant}/{names}/*" for tenant, names in folders.items()])
+    if lines is None:
         return spark.createDataFrame([], LINE_SCHEMA)
-    lines = spark.read.text(pattern)
     key = F.regexp_extract(F.col("_metadata.file_path"), FILE_KEY_PATTERN, 1)
     hour = F.to_timestamp(F.regexp_extract(key, r"^[^/]+/([0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2})/", 1),
                           "yyyy/MM/dd/HH")
@@ -55,6 +62,15 @@ def raw_click_lines(spark: SparkSession, root: str, as_of: datetime | str | None
                         F.col("value").alias("line"))
 
 
+def raw_feed_lines(spark: SparkSession, root: str, tenants: Iterable[str]) -> DataFrame:
+    """Feed lines of the given tenants, from their files ``<tenant>/similar/yyyy/MM/dd/<name>``."""
+    lines = _text_lines(spark, [f"{root.rstrip('/')}/{tenant}/similar/*/*/*/*" for tenant in tenants])
+    if lines is None:
+        return spark.createDataFrame([], "tenant_id string, file_key string, line string")
+    key = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/similar/[^/]+/[^/]+/[^/]+/[^/]+)$", 1)
+    return lines.select(F.split(key, "/")[0].alias("tenant_id"), key.alias("file_key"), F.col("value").alias("line"))
+
+
 def raw_list_files(spark: SparkSession, folder: str, tenant_id: str) -> DataFrame:
     """One row per list file, read whole: ``file_key, tenant_id, body``.
 
