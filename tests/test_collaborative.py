@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +79,42 @@ def test_collaborative_run_on_tables(spark, workdir):
         assert len(set(r["items"])) == len(r["items"])
     exported = spark.read.text(f"{workdir}/store/exports/*/*")
     assert exported.count() == lists.count()
+
+
+@pytest.mark.parametrize("n", [2, 5])
+def test_recall_matches_scores_of_all_pairs(spark, planted, n):
+    """Scores multiplied out by numpy; one reader has rated nearly everything."""
+    rated = cf.click_counts(planted.where("tenant_id = 't1'")).drop("tenant_id")
+    rated = rated.union(spark.createDataFrame([(99, i, 1.0) for i in (*range(100, 110), *range(200, 208))], rated.schema)).persist()
+    model = cf.train(rated.withColumn("tenant_id", F.lit("t1")), implicit=True)["t1"]
+    users, items = ({r.id: np.array(r.features, np.float32) for r in t.collect()} for t in (model.userFactors, model.itemFactors))
+    seen = {(r.user, r["item"]) for r in rated.collect()}
+    targets = [(u, i) for u in users for i in items if (u, i) not in seen and (u + i) % 3 == 0]
+    shares = []
+    for user in sorted({u for u, _ in targets}):
+        best = sorted((i for i in items if (user, i) not in seen), key=lambda i: -float(users[user] @ items[i]))[:n]
+        own = [i for u, i in targets if u == user]
+        shares.append(sum(i in best for i in own) / len(own))
+    readers, found = cf.recall(model, rated, spark.createDataFrame(targets, "user int, item int"), n)
+    assert readers == len(shares) and found == pytest.approx(sum(shares) / len(shares), abs=0.02)
+
+
+def test_chosen_settings_are_stored_and_read(spark, workdir):
+    """Invented clicks: two groups of readers; the last hours hold articles that others of the group clicked before."""
+    from builders import click_rows, utc, write_tables
+
+    rng = random.Random(5)
+    early = [(utc(2025, 3, 9, 12), str(u), str(i + 100 * (u % 2))) for u in range(1, 31) for i in rng.sample(range(10, 20), 6)]
+    late = [(utc(2025, 3, 9, 22), str(u), str(i + 100 * (u % 2))) for u in range(1, 31) for i in rng.sample(range(10, 20), 3)]
+    root = write_tables(spark, f"{workdir}/in", click_rows(early + late) + click_rows([(utc(2025, 3, 9, 22), "1", "5")], "new"))
+    run = lambda store: sorted(map(tuple, collaborative.collaborative_model_selection(
+        spark, root, ranks=(2, 4), regularisations=(0.01,), n=4, store=f"{workdir}/{store}").collect()))
+    rows = run("one")
+    assert rows == run("two")
+    assert [r[:3] for r in rows] == [("site", 2, 0.01), ("site", 4, 0.01)] and sum(r[5] for r in rows) == 1
+    assert all(0 <= r[4] <= 1 and r[3] > 0 for r in rows) and max(r[4] for r in rows if r[5]) == max(r[4] for r in rows)
+    chosen = next(r for r in rows if r[5])
+    assert collaborative.stored_settings(spark, f"{workdir}/one") == {"site": chosen[1:3]}
+    models = cf.train(spark.createDataFrame([("site", 1, 2, 1.0), ("other", 1, 2, 1.0)], SCHEMA), True, settings={"site": (3, 0.1)})
+    assert {t: m.rank for t, m in models.items()} == {"site": 3, "other": cf.RANK}
+    collaborative.collaborative_recommendations(spark, root, store=f"{workdir}/lists", settings=f"{workdir}/one")
