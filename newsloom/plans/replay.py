@@ -10,6 +10,7 @@ from newsloom.operators import popularity as pop
 from newsloom.plans.inputs import FEED_DATES_SQL, clicks_sql, feed_summary, merged_history_sql, sql_time, window_clicks
 from newsloom.plans.stores import history_table, upsert_history
 from newsloom.session import scratch_dir
+from newsloom.sources.clicks import click_pairs
 from newsloom.sources.tables import load
 
 TRENDING_FIRST_RUN, TRENDING_LAST_RUN = "2025-03-03T03:00:00", "2025-03-10T00:00:00"
@@ -43,13 +44,14 @@ def history_state_replay(spark: SparkSession, root: str, first=HISTORY_FIRST_RUN
     any run and starting again gives the same final table.
     """
     table = history_table(spark, store or scratch_dir(spark, "history-replay"))
-    seed = load(spark, root, "user_history")
+    seed, lines = load(spark, root, "user_history"), load(spark, root, "click_lines")
     done = {c["note"] for c in table.commits()}
     for as_of in run_times(first, last, every_hours):
         tag = as_utc(as_of).isoformat()
         if tag in done:
             continue
-        upsert_history(window_clicks(spark, root, as_of, hours), table, seed, as_of, note=tag)
+        clicks, _ = click_pairs(lines, as_of, hours)
+        upsert_history(clicks, table, seed, as_of, note=tag)
     return table.read()
 
 

@@ -155,7 +155,9 @@ class ChangeTable(VersionedTable):
         if not parts:
             rows = super().read(version, seed)
             return rows if only is None else rows.join(only, only.columns, "left_semi").select(*rows.columns)
-        rows = self.spark.read.parquet(*map(self.version_path, parts))
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        rows = reader.parquet(*map(self.version_path, parts))
+        self.schema = rows.schema  # saves a look into the files at the next read
         columns = rows.columns
         if len(parts) > 1:
             rows = rows.withColumn("_version", F.regexp_extract("_metadata.file_path", r"/data/([^/]+)/", 1))
