@@ -61,6 +61,16 @@ class Vocabulary:
         table[slot], rows[slot] = keys[order], order + 1
         return cls(table, rows)
 
+    def __getstate__(self) -> tuple[np.ndarray, np.ndarray]:
+        """Only the slots in use are sent to other processes."""
+        used = np.flatnonzero(self.rows)
+        return self.keys[used], self.rows[used]
+
+    def __setstate__(self, used: tuple[np.ndarray, np.ndarray]) -> None:
+        self.keys, self.rows = np.zeros(_SLOTS, np.uint64), np.zeros(_SLOTS, np.int32)
+        slot = (used[0] & np.uint64(_SLOTS - 1)).astype(np.int64)
+        self.keys[slot], self.rows[slot] = used
+
     def find(self, keys: np.ndarray) -> np.ndarray:
         slot = (keys & np.uint64(_SLOTS - 1)).astype(np.int64)
         return np.where(self.keys[slot] == keys, self.rows[slot], 0)
@@ -124,6 +134,7 @@ class ToxicityModel:
         for _ in range(epochs):
             for batch in np.array_split(rng.permutation(used), max(1, len(used) // 32)):
                 model._train(rows, first, batch, toxic, balance)
+        model.words = model.words.astype(np.float32)
         model._calibrate([t for t, out in zip(texts, kept_out) if out], toxic[kept_out])
         return model
 
