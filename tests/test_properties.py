@@ -47,7 +47,7 @@ def _plan(df) -> str:
 
 
 def test_flagship_plan_has_no_python_or_cartesian_nodes(spark):
-    inputs = TasteInputs(spark, data_dir("sf0.01"))
+    inputs = TasteInputs.load(spark, data_dir("sf0.01"))
     for df in (inputs.ranked(), inputs.trending(), inputs.merged):
         plan = _plan(df)
         for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
