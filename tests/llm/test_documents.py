@@ -186,13 +186,34 @@ def test_neighbours_match_brute_force(spark):
     rows = [(i, rng.normal(0, 0.1, 20).tolist()) for i in range(300)]
     rows += [(300, rows[0][1]), (301, None), (302, [None] * 20), (303, [float("nan")] * 20)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    got = neighbours.top_products(table, table.where("vec_id % 50 = 0"), 5, block_rows=4)
+    got = neighbours.top_products(table, table.where("vec_id % 50 = 0"), 5, block_rows=4, slice_rows=70)
     whole = {i: np.floor(256 * np.array(v, np.float32).astype(float)) for i, v in rows[:301]}
     want = {(q, r + 1, i, s) for q in range(0, 301, 50) for r, (s, i) in enumerate(
         (-s, i) for s, i in sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5])}
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_repeated_large_and_missing_vectors(spark):
+    """Copies are ranked one by one, scores beyond 2^53 stay exact, and empty tables give no rows."""
+    big = float(2 ** 20 + 1)
+    rows = [(0, [big, 1.0])] + [(7, [big, 2.0])] * 9 + [(8, [big]), (9, [])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.top_products(table, table.where("vec_id = 0"), 3, scale=256.0, slice_rows=2)
+    score = (256 * int(big)) ** 2 + 256 * 512
+    assert sorted(map(tuple, got.collect())) == [(0, rank, 7, score) for rank in (1, 2, 3)]
+    assert neighbours.top_products(table, table.where("vec_id < 0"), 3).count() == 0
+    assert neighbours.top_products(table.where("vec_id < 0"), table.where("vec_id = 0"), 3).count() == 0
+
+
+def test_bounds_spare_most_products():
+    vectors = np.floor(256 * np.random.default_rng(5).normal(0, 0.125, (8000, 64)))
+    block = neighbours.QueryBlock(np.arange(100), vectors[:100], 5)
+    block.search(np.arange(8000), vectors)
+    assert block.multiplied < 0.5 * 100 * 8000
+    best = np.argsort(-(vectors[3] @ vectors[np.arange(8000) != 3].T), kind="stable")[:5]
+    assert (block.vec[block.query == 3] == best + (best >= 3)).all()
+
+
 def test_archive_round_trip(spark):
     long = "<p>é</p>" * 300
     pages = spark.createDataFrame([(1, "http://a.example/x", long), (2, "http://b.a.example/", long), (3, None, None),
