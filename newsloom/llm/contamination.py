@@ -57,7 +57,11 @@ def build_index(docs: DataFrame, path: str, key: str = "doc_id", text: str = "te
 
 
 class Phrases:
-    """Phrases of up to ``width`` words, cut from test items: every run of ``width`` words of an item."""
+    """Phrases of up to ``width`` words, cut from test items: every run of ``width`` words of an item.
+
+    Each distinct phrase is kept once, with the items that hold it, so a passage shared by many items is
+    searched for once.
+    """
 
     def __init__(self, items: list[tuple[str, np.ndarray]], width: int):
         self.items = [name for name, _ in items]
@@ -69,7 +73,19 @@ class Phrases:
             rows.append(runs)
             lengths.append(np.full(len(runs), size))
             owner.append(np.full(len(runs), i))
-        self.words, self.lengths, self.owner = map(np.concatenate, (rows, lengths, owner))
+        words, lengths, owner = map(np.concatenate, (rows, lengths, owner))
+        whole = np.column_stack([words, lengths.astype(np.uint64)])
+        _, once, number = np.unique(whole.view(np.dtype((np.void, whole.shape[1] * 8)))[:, 0],
+                                    return_index=True, return_inverse=True)
+        self.words, self.lengths = words[once], lengths[once]
+        held = np.unique((number.astype(np.int64) << 32) | owner)
+        self.owner = held & 0xFFFFFFFF
+        self.first = np.searchsorted(held, np.arange(len(once) + 1) << 32)
+
+    def holders(self, phrases: np.ndarray) -> list[str]:
+        """The items that hold any of the phrases."""
+        parts = [self.owner[self.first[p]:self.first[p + 1]] for p in np.unique(phrases)]
+        return [self.items[i] for i in np.unique(np.concatenate(parts))]
 
     def search(self, terms: np.ndarray, ends: np.ndarray, places: np.ndarray, first: np.ndarray,
                slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -187,7 +203,7 @@ def _segment_matches(phrases: Phrases, part: dict, slack: int) -> Iterator[pa.Re
         reach = np.maximum.accumulate(high)
         new = np.append(True, low[1:] > reach[:-1])
         rows.append(text[a])
-        items.append([phrases.items[i] for i in np.unique(phrases.owner[phrase[a:b]])])
+        items.append(phrases.holders(phrase[a:b]))
         spans.append([{"low": int(x), "high": int(y)}
                       for x, y in zip(low[new], reach[np.append(np.flatnonzero(new)[1:] - 1, b - a - 1)])])
     span = pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))

@@ -181,6 +181,19 @@ def test_shards_are_a_permutation(spark, docs):
     assert {(r.shard, r.slot) for r in placed} == {(s, i) for s, n in slots.items() for i in range(n)}
 
 
+def test_shared_test_passages_are_searched_once():
+    """Made-up hashes: 500 items share 12 words, and each has a word of its own after them."""
+    shared = np.arange(1, 13, dtype=np.uint64)
+    items = [(f"i{n}", np.append(shared, np.uint64(100 + n))) for n in range(500)] + [("short", shared[:4])]
+    phrases = contamination.Phrases(items, 10)
+    assert len(phrases.words) == 3 + 500 + 1
+    text = np.concatenate([shared, shared])
+    order = np.argsort(text, kind="stable")
+    found, start = phrases.search(shared, np.arange(2, 26, 2), order.astype(np.uint32), np.array([0, 24]))
+    assert sorted(start.tolist()) == [0, 0, 1, 2, 12, 12, 13, 14]
+    assert set(phrases.holders(found)) == {name for name, _ in items}
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(0, 0.1, 20).tolist()) for i in range(300)]
