@@ -1,20 +1,30 @@
 """Similar articles from the click log: articles are similar when the same readers click them.
 
-The work is a self-join on the reader, so a reader with ``k`` articles adds ``k * (k - 1) / 2`` pairs.  Most
-readers have a few articles; a crawler can have all of them.  Readers' articles are therefore numbered and cut
-into blocks, and each pair of blocks is a row of its own: the pairs of one reader spread over many
-tasks, and no task holds more than two blocks at a time.  Pairs are counted before the shuffle.
+A reader with ``k`` articles connects ``k * (k - 1) / 2`` pairs, and a crawler can have all articles, so pairs are never
+written or shuffled.  The articles of a site are cut into blocks instead.  The task of a block gets the article lists of
+the block's readers, adds up the common readers of one article with all others at a time, and returns what is asked for.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.session import scratch_dir
+
 G = "tenant_id"
 
-#: Articles of one reader that are joined at a time.
-BLOCK = 256
+#: Articles of a site that are compared with all others in one task.
+BLOCK = 8192
+#: Articles of one reader in a row.
+LIST = 1 << 14
+
+#: From an article's readers, and for other articles their numbers, readers and readers in common: the ones to return.
+Choice = Callable[[int, int, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def reader_articles(clicks: DataFrame) -> DataFrame:
@@ -22,22 +32,60 @@ def reader_articles(clicks: DataFrame) -> DataFrame:
     return clicks.where(F.col("user_id") != "0").select(G, "user_id", "article_id").distinct()
 
 
+def _compare(choose: Choice):
+    """The chosen partners of every article of a block."""
+    def compare(rows: pa.Table) -> pa.Table:
+        own, others = (rows.column(c).combine_chunks() for c in ("own", "others"))
+        listed = others.flatten()
+        numbers, at = np.unique(listed.field("number").to_numpy(), return_inverse=True)
+        readers = np.zeros(len(numbers), np.int64)
+        readers[at] = listed.field("readers").to_numpy()
+        ends = np.concatenate([[0], np.cumsum(others.value_lengths().to_numpy())])
+        article = np.searchsorted(numbers, own.flatten().to_numpy())
+        row = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+        order = np.argsort(article, kind="stable")
+        article, row = article[order], row[order]
+        found: list[tuple[np.ndarray, ...]] = []
+        cuts = [0, *(np.flatnonzero(np.diff(article)) + 1).tolist(), len(article)]
+        for a, b in zip(cuts, cuts[1:]):
+            x = int(article[a])
+            common = np.bincount(np.concatenate([at[ends[r]:ends[r + 1]] for r in row[a:b]]), minlength=len(numbers))
+            common[x] = 0
+            near = np.flatnonzero(common)
+            near = near[choose(int(numbers[x]), int(readers[x]), numbers[near], readers[near], common[near])]
+            found.append((np.full(len(near), numbers[x]), np.arange(1, len(near) + 1, dtype=np.int32), numbers[near],
+                          common[near].astype(np.int64), common[near] / (readers[x] + readers[near] - common[near])))
+        return pa.table([np.concatenate(column) for column in zip(*found)], ["x", "rank", "y", "common_readers", "similarity"])
+
+    return compare
+
+
+def _partners(read: DataFrame, choose: Choice, block: int) -> DataFrame:
+    """``tenant_id, x_id, rank, y_id, common_readers, similarity`` of each article's chosen partners, in their order."""
+    spark, path = read.sparkSession, scratch_dir(read.sparkSession, "article-numbers")
+    # Numbers follow the order of the ids.
+    (read.groupBy(G, "article_id").agg(F.count(F.lit(1)).alias("readers")).orderBy(G, "article_id")
+     .withColumn("number", F.monotonically_increasing_id()).write.parquet(path))
+    articles = spark.read.parquet(path)
+    blocks = articles.groupBy(G).agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    placed = articles.join(F.broadcast(blocks), G).withColumn("block", F.pmod(F.xxhash64("number"), "blocks"))
+    # A hash deals the articles of a reader into lists, so no row grows with what one reader clicks.
+    sizes = read.groupBy(G, "user_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    marked = (read.join(placed, [G, "article_id"]).select(G, "user_id", "number", "readers", "block").join(sizes, [G, "user_id"])
+              .withColumn("part", F.pmod(F.xxhash64("number", F.lit(1)), F.ceil(F.col("n") / LIST))))
+    own = marked.groupBy(G, "user_id", "block").agg(F.collect_list("number").alias("own"))
+    others = marked.groupBy(G, "user_id", "part").agg(F.collect_list(F.struct("number", "readers")).alias("others"))
+    found = (own.join(others, [G, "user_id"]).select(G, "block", "own", "others").groupBy(G, "block")
+             .applyInArrow(_compare(choose), "x bigint, rank int, y bigint, common_readers bigint, similarity double"))
+    of = lambda side: articles.select(G, F.col("number").alias(side), F.col("article_id").alias(f"{side}_id"))
+    return (found.join(of("x"), "x").join(of("y").drop(G), "y")
+            .select(G, "x_id", "rank", "y_id", "common_readers", "similarity"))
+
+
 def common_readers(read: DataFrame, block: int = BLOCK) -> DataFrame:
     """``tenant_id, a, b, common_readers`` for all pairs ``a < b`` of articles with a reader in common."""
-    # A hash deals the articles of a reader into blocks, so no reader's articles are sorted in one task.
-    sizes = read.groupBy(G, "user_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    dealt = (read.join(sizes, [G, "user_id"]).withColumn("blocks", F.ceil(F.col("n") / block).cast("int"))
-             .withColumn("block", F.pmod(F.xxhash64("article_id"), F.col("blocks")).cast("int")))
-    grouped = (dealt.groupBy(G, "user_id", "block", "blocks").agg(F.sort_array(F.collect_list("article_id")).alias("ids")))
-    left = grouped.select(G, "user_id", F.col("block").alias("i"), F.col("ids").alias("own"),
-                          F.explode(F.sequence(F.col("block"), F.col("blocks") - 1)).alias("j"))
-    right = grouped.select(G, "user_id", F.col("block").alias("j"), F.col("ids").alias("others"))
-    met = left.join(right, [G, "user_id", "j"])
-    pairs = (met.select(G, "i", "j", "others", F.explode("own").alias("x"))
-             .select(G, "i", "j", "x", F.explode("others").alias("y"))
-             .where((F.col("i") != F.col("j")) | (F.col("x") < F.col("y"))))
-    return (pairs.groupBy(G, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .agg(F.count(F.lit(1)).alias("common_readers")))
+    later = lambda number, own, numbers, readers, common: np.flatnonzero(numbers > number)
+    return _partners(read, later, block).select(G, F.col("x_id").alias("a"), F.col("y_id").alias("b"), "common_readers")
 
 
 def similar_by_readers(clicks: DataFrame, k: int = 20, block: int = BLOCK) -> DataFrame:
@@ -48,16 +96,12 @@ def similar_by_readers(clicks: DataFrame, k: int = 20, block: int = BLOCK) -> Da
     two different fractions of numbers below 2 ** 26 are never equal as doubles, and for a given pair of
     equal fractions division rounds the same way, so ties are those of the exact fractions.
     """
-    read = reader_articles(clicks)
-    readers = read.groupBy(G, "article_id").agg(F.count(F.lit(1)).alias("readers"))
-    common = common_readers(read, block)
-    of = lambda side: readers.select(G, F.col("article_id").alias(side), F.col("readers").alias(f"readers_{side}"))
-    either = F.col("readers_a") + F.col("readers_b") - F.col("common_readers")
-    scored = (common.join(of("a"), [G, "a"]).join(of("b"), [G, "b"])
-              .select(G, "a", "b", "common_readers", (F.col("common_readers") / either).alias("similarity")))
-    both = scored.select(G, F.inline(F.array(F.struct(F.col("a").alias("article_id"), F.col("b").alias("similar_id")),
-                                             F.struct(F.col("b").alias("article_id"), F.col("a").alias("similar_id")))),
-                         "common_readers", "similarity")
-    order = Window.partitionBy(G, "article_id").orderBy(F.desc("similarity"), "similar_id")
-    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select(G, "article_id", F.col("rank").cast("int").alias("rank"), "similar_id", "common_readers", "similarity"))
+    def best(number: int, own: int, numbers: np.ndarray, readers: np.ndarray, common: np.ndarray) -> np.ndarray:
+        share = common / (own + readers - common)
+        kept = np.arange(len(share))
+        if len(share) > k:
+            kept = np.flatnonzero(share >= np.partition(share, -k)[-k])
+        return kept[np.lexsort((numbers[kept], -share[kept]))[:k]]
+
+    return (_partners(reader_articles(clicks), best, block)
+            .select(G, F.col("x_id").alias("article_id"), "rank", F.col("y_id").alias("similar_id"), "common_readers", "similarity"))

@@ -6,6 +6,7 @@ from fractions import Fraction
 import numpy as np
 
 from builders import click_rows, utc, write_tables
+from newsloom.operators import similarity
 from newsloom.operators.similarity import common_readers, reader_articles, similar_by_readers
 from newsloom.plans import audience, feeds
 
@@ -49,3 +50,16 @@ def test_written_feed_is_readable(spark, workdir):
     lists = {r.article_id: r.similar_ids for r in feeds.latest_similar_lists(spark, f"{workdir}/out").collect()}
     assert lists == {"7": ["8", "9"], "8": ["7"], "9": ["7"]}
     assert feeds.feed_rejects(spark, f"{workdir}/out").count() == 0
+
+
+def test_pairs_of_articles_are_not_made_into_rows(spark):
+    _, clicks = made_up_clicks(spark)
+    plan = similar_by_readers(clicks)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "explode" not in plan
+
+
+def test_long_lists_of_a_reader_are_split(spark, monkeypatch):
+    _, clicks = made_up_clicks(spark)
+    whole = sorted(similar_by_readers(clicks).collect())
+    monkeypatch.setattr(similarity, "LIST", 4)
+    assert sorted(similar_by_readers(clicks, block=5).collect()) == whole
