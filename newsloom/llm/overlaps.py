@@ -2,10 +2,10 @@
 
 Two documents link when the Jaccard similarity of their n-gram sets reaches a threshold.  The steps:
 
-1. Equal sets are joined into one.  N-grams get a global order, rarest first, from counts of hashed
-   n-grams (a table of fixed size, so at worst a rare n-gram counts as common).
-2. Similar sets must share several of their few rarest n-grams (how many follows from their sizes).  Sets that do,
-   directly or through others, form a cluster; all possible links lie inside clusters.
+1. Equal sets are joined into one.  The n-grams of every set are dealt into parts by their hashes, a few more parts than
+   two similar sets can differ in, so some parts of similar sets are equal (how many follows from their sizes).
+2. Sets with an equal part, leaving out the smallest parts, form a cluster; all possible links lie inside clusters.
+   Parts hold several n-grams, so sets that only share a phrase or common words hardly ever meet.
 3. The sets of a cluster are stored in a prefix tree, commonest n-gram first, so near copies share long
    paths.  Each set walks down the tree; the overlap with a path is counted once for all sets below it, and
    a branch is cut when what remains of the set or of the branch cannot bring the overlap to the threshold,
@@ -19,19 +19,19 @@ have an empty set and link with nothing.  Repeated rows are equal sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.llm.words import VISIBLE, mix, read_words, slices, with_text_columns
 from newsloom.session import scratch_dir
 from newsloom.sources.tables import load
 
-_BUCKETS = 1 << 19
-_CHUNKS = 64
+#: Rows that are sent to every task at most: of a few numbers each, and of a single number where the other side has texts.
+_SENT, _SENT_KEYS = 1_000_000, 1_000_000
 
 
 def _ngrams(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,60 +58,56 @@ def _ngrams(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total[whole]), np.concatenate([[0], np.cumsum(whole)])[first]
 
 
-def _common(docs: DataFrame, width: int) -> np.ndarray:
-    """How many n-grams of all documents fall into each bucket."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_BUCKETS, np.int64)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = _ngrams(part.column("text"), width)[0]
-                total += np.bincount((found & np.uint64(_BUCKETS - 1)).astype(np.int64), minlength=_BUCKETS)
-        parts = np.minimum(total, 2**32 - 1).astype(np.uint32).reshape(_CHUNKS, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(_CHUNKS)), pa.array([p.tobytes() for p in parts])],
-                                         ["chunk", "counts"])
-
-    def add(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, np.uint32).astype(np.int64) for x in rows.column("counts").to_pylist())
-        total = np.minimum(total, 2**32 - 1).astype(np.uint32)
-        return pa.table({"chunk": rows.column("chunk")[:1], "counts": [total.tobytes()]})
+@cache
+def _size_classes(n: int, percent: int) -> list[tuple[int, int, int]]:
+    """For each class of sizes that a set similar to one of ``n``, and no larger, can have: its least size, parts to make, parts to skip.
 
-    rows = (docs.select("text").mapInArrow(count, "chunk bigint, counts binary")
-            .groupBy("chunk").applyInArrow(add, "chunk bigint, counts binary").collect())
-    if not rows:
-        return np.zeros(_BUCKETS, np.uint32)
-    return np.concatenate([np.frombuffer(bytes(r.counts), np.uint32) for r in sorted(rows, key=lambda r: r.chunk)])
+    A set of ``a`` n-grams and a larger similar one differ in ``a * (100 - percent) / percent`` n-grams at most.
+    """
+    found, low = [], 1
+    while low <= n:
+        high = max(low + 1, low * 13 // 10)
+        differ = (high - 1) * (100 - percent) // percent
+        if (high - 1) * 100 >= n * percent and differ:
+            spare = max(1, differ // 2)
+            found.append((low, differ + 1 + spare, spare))
+        low = high
+    return found
 
 
-def _shared_least(n: int, percent: int) -> int:
-    """How many of its rarest n-grams a set of ``n`` must share with a similar one.
+def _parts(own: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of parts of a set (sorted n-grams): any similar set has one of them as well.
 
-    The rarest ``n - least overlap + k`` n-grams of two similar sets have at least ``k`` in common.
+    Similar sets have more equal parts than are skipped.  Parts are ordered by size and content, so of the parts that
+    two sets have in common, neither skips the last.
     """
-    return 1 + (n * (100 - percent) // 100) // 2
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(own))])
+    found = []
+    for low, parts, spare in _size_classes(len(own), percent):
+        at = ((own >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        counts = np.bincount(at, minlength=parts)
+        ends = np.cumsum(counts)
+        content = total[ends] - total[ends - counts]
+        kept = np.lexsort((content, counts))[spare:]
+        found.append(mix(mix(content[kept] + np.uint64(low)) + kept.astype(np.uint64)))
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
 def _with_sets(docs: DataFrame, width: int, percent: int, keep: list[str]) -> DataFrame:
-    """Size and key of every document's set, and its rarest n-grams: any similar set holds one of them as well."""
-    shared = docs.sparkSession.sparkContext.broadcast(_common(docs, width))
-
+    """Size and key of every document's set, and hashes of its parts: any similar set has one of them as well."""
     def describe(column: pa.Array) -> list:
-        common = shared.value
         grams, first = _ngrams(column, width)
-        sizes, keys, rare = np.zeros(len(column), np.int64), np.zeros(len(column), np.int64), []
-        least = np.zeros(len(column), np.int32)
+        sizes, keys, parts = np.zeros(len(column), np.int64), np.zeros(len(column), np.int64), []
         for i, (a, b) in enumerate(zip(first, first[1:])):
             own = np.unique(grams[a:b])
             sizes[i] = n = len(own)
             if n:
                 keys[i] = mix(np.array([mix(own).sum() + np.uint64(n)], np.uint64)).view(np.int64)[0]
-                least[i] = _shared_least(n, percent)
-                order = (common[own & np.uint64(_BUCKETS - 1)].astype(np.uint64) << np.uint64(32)) | (own >> np.uint64(32))
-                own = own[np.argsort(order, kind="stable")[:n - -(-n * percent // 100) + least[i]]]
-            rare.append(own.view(np.int64))
-        ends = np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)
-        return [sizes, keys, least, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare)))]
+            parts.append(_parts(own, percent).view(np.int64))
+        ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
+        return [sizes, keys, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)))]
 
-    return with_text_columns(docs, describe, "n_ngrams bigint, set_key bigint, least int, rare array<bigint>", keep)
+    return with_text_columns(docs, describe, "n_ngrams bigint, set_key bigint, parts array<bigint>", keep)
 
 
 class PrefixTree:
@@ -237,33 +233,16 @@ def _components(edges: DataFrame) -> DataFrame:
     return found
 
 
-def _sent(table: DataFrame, most: int = 1_000_000) -> DataFrame:
+def _sent(table: DataFrame, most: int = _SENT) -> DataFrame:
     """A stored table of a few numbers a row, sent to every task if it has at most ``most`` rows."""
     return F.broadcast(table) if table.count() <= most else table
 
 
-def _candidates(sets: DataFrame, most: int = 64) -> DataFrame:
-    """Pairs of sets that connect all sets which may be similar.
-
-    An n-gram held by up to ``most`` sets votes for each pair of them, and pairs with enough votes stay.  All holders of
-    a more frequent one are connected with the first of them, whatever their other votes.
-    """
-    held = sets.select("set_key", "least", F.explode("rare").alias("gram"))
-    shared = (held.groupBy("gram").agg(F.min("set_key").alias("low"), F.count(F.lit(1)).alias("holders"))
-              .where("holders > 1"))
-    path = scratch_dir(sets.sparkSession, "shared-ngrams")  # read twice below
-    held.join(shared, "gram").write.parquet(path)
-    near = sets.sparkSession.read.parquet(path)
-    often = (near.where((F.col("holders") > most) & (F.col("set_key") != F.col("low")))
-             .select(F.col("set_key").alias("src"), F.col("low").alias("dst")).distinct())
-    ends = F.array_sort(F.collect_list(F.struct("set_key", "least")))
-    pairs = (near.where(F.col("holders") <= most).groupBy("gram").agg(ends.alias("sets"))
-             .select("sets", F.posexplode("sets").alias("at", "a"))
-             .select("a", F.explode(F.slice("sets", F.col("at") + 2, F.size("sets"))).alias("b")))
-    voted = (pairs.groupBy(F.col("a.set_key").alias("src"), F.col("b.set_key").alias("dst"))
-             .agg(F.count(F.lit(1)).alias("votes"), F.min(F.least("a.least", "b.least")).alias("least"))
-             .where("votes >= least").select("src", "dst"))
-    return often.unionByName(voted)
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Pairs of sets that connect all sets which may be similar: all holders of a part with the first of them."""
+    held = sets.select("set_key", F.explode("parts").alias("part")).repartition("part").dropDuplicates(["part", "set_key"])
+    return (held.select(F.col("set_key").alias("src"), F.min("set_key").over(Window.partitionBy("part")).alias("dst"))
+            .where("src != dst").distinct())
 
 
 def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80,
@@ -279,15 +258,12 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     _with_sets(rows, width, percent, ["id", "row_key"]).write.parquet(path)
     stored = spark.read.parquet(path)
 
-    distinct = scratch_dir(spark, "distinct-sets")
-    (stored.where("n_ngrams > 0").groupBy("set_key")
-     .agg(F.min("row_key").alias("row_key"), F.first("n_ngrams").alias("n"), F.first("least").alias("least"), F.first("rare").alias("rare"))
-     .write.parquet(distinct))
-    sets = spark.read.parquet(distinct)
-    near = _candidates(sets)
+    sets = (stored.where("n_ngrams > 0").groupBy("set_key")
+            .agg(F.min("row_key").alias("row_key"), F.first("n_ngrams").alias("n")))
+    near = _candidates(stored)
 
     members = scratch_dir(spark, "clusters")
-    _components(near).join(sets.select("set_key", "row_key", "n"), "set_key").write.parquet(members)
+    _components(near).join(sets, "set_key").write.parquet(members)
     members = spark.read.parquet(members)
     sizes = members.groupBy("component").agg(F.sum("n").alias("total"))
     tasks = 1 + (sizes.agg(F.sum("total")).first()[0] or 0) // block
@@ -300,7 +276,9 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     placed = scratch_dir(spark, "join-tasks")
     (members.join(sizes, "component").withColumn("blocks", blocks)
      .select("row_key", "set_key", F.col("component").alias("cluster"), task.alias("tasks")).write.parquet(placed))
-    joined = rows.select("row_key", "text").join(_sent(spark.read.parquet(placed)), "row_key")
+    placed = spark.read.parquet(placed)
+    texts = rows.select("row_key", "text").join(_sent(placed.select("row_key"), _SENT_KEYS), "row_key", "left_semi")
+    joined = texts.join(_sent(placed), "row_key")
     links = (joined.select("set_key", "cluster", "text", F.explode("tasks").alias("task"))
              .groupBy("task").applyInArrow(_link(width, percent), "src bigint, dst bigint"))
     linked = scratch_dir(spark, "links")
@@ -328,7 +306,7 @@ def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     found.groupBy("row_key").count().where("count > 1").join(gone, "row_key", "left_anti").select("row_key").write.parquet(twice)
     twice = spark.read.parquet(twice)
     marked = docs.withColumn("__row_key", F.xxhash64(key, text))
-    leave = lambda keys: _sent(keys.withColumnRenamed("row_key", "__row_key"))
+    leave = lambda keys: _sent(keys.withColumnRenamed("row_key", "__row_key"), _SENT_KEYS)
     if twice.isEmpty():
         return marked.join(leave(gone), "__row_key", "left_anti").select(*docs.columns)
     once = marked.join(leave(twice), "__row_key", "left_semi").dropDuplicates(["__row_key"])

@@ -82,6 +82,26 @@ def test_overlaps_match_brute_force(docs):
     assert ids[4] and ids[5] and ids[6] and ids[None]
 
 
+def test_similar_sets_have_an_equal_part():
+    rng = np.random.default_rng(6)
+    hashes = lambda n: rng.integers(0, 2**64, n, np.uint64)
+    for percent in (80, 90):
+        for n in [*range(4, 40), 100, 777]:
+            for _ in range(20):
+                shared = hashes(n)
+                extra = n * (100 - percent) // percent  # as many as the limit allows, on one side or on both
+                left = rng.integers(0, extra + 1)
+                a, b = (np.unique(np.append(shared, hashes(k))) for k in (left, extra - left))
+                assert 100 * n >= percent * (n + extra)
+                assert np.array_equal(a, b) or np.intersect1d(overlaps._parts(a, percent), overlaps._parts(b, percent)).size
+
+
+def test_sets_that_share_a_phrase_do_not_meet(spark):
+    words = np.random.default_rng(7).integers(0, 10**9, (60, 12)).astype(str)
+    docs = spark.createDataFrame([(" ".join([*row, "all rights are reserved"]),) for row in words], "text string")
+    assert overlaps._candidates(overlaps._with_sets(docs, 3, 90, [])).count() < 60
+
+
 def test_prefix_tree_matches_all_pairs():
     rng = np.random.default_rng(5)
     base = rng.choice(500, 60, replace=False)
