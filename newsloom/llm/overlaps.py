@@ -31,7 +31,7 @@ from newsloom.session import scratch_dir
 from newsloom.sources.tables import load
 
 #: Rows that are sent to every task at most: of a few numbers each, and of a single number where the other side has texts.
-_SENT, _SENT_KEYS = 1_000_000, 1_000_000
+_SENT, _SENT_KEYS = 100_000, 500_000
 
 
 def _ngrams(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -298,3 +298,8 @@ def test_empty_tables(spark, docs):
     assert overlaps.one_of_each(none).count() == mixing.mix_documents(none).count() == 0
     assert shards.assign_shards(none, [shards.F.col("doc_id")], 3).count() == 0
     assert licenses.find_licenses(none, ["doc_id"]).count() == 0 and languages.fit_languages(none) is None
+
+
+def test_long_tables_are_not_sent_to_every_task(spark):
+    hinted = lambda table: "ResolvedHint" in table._jdf.queryExecution().analyzed().toString()
+    assert hinted(overlaps._sent(spark.range(1000))) and not hinted(overlaps._sent(spark.range(200_000)))
