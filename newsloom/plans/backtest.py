@@ -52,32 +52,48 @@ def hourly_clicks(clicks: DataFrame) -> DataFrame:
 
 
 def known_histories(hourly: DataFrame, stored: DataFrame, readers: DataFrame) -> DataFrame:
-    """What each reader of ``readers(tenant_id, run_at, user_id)`` had read by then: all clicks up to the run, and stored items."""
-    first = hourly.groupBy("tenant_id", "user_id", "article_id").agg(F.min("ts").alias("since"))
-    items = (stored.select("tenant_id", "user_id", F.col("updated_at").alias("since"), F.explode(comma_items(F.col("history"))).alias("article_id"))
-             .groupBy("tenant_id", "user_id", "article_id").agg(F.min("since").alias("since")))
-    return (readers.join(first.unionByName(items), ["tenant_id", "user_id"]).where("since <= run_at")
-            .select(*READER, "article_id").distinct())
+    """``tenant_id, user_id, article_id, since``: what each of ``readers(tenant_id, user_id)`` read, and the time it is known from.
+
+    Clicks are known from their hour on, items of a stored history from when it was written.
+    """
+    clicked = hourly.select("tenant_id", "user_id", "article_id", F.col("ts").alias("since"))
+    items = stored.select("tenant_id", "user_id", F.explode(comma_items(F.col("history"))).alias("article_id"), F.col("updated_at").alias("since"))
+    return (clicked.unionByName(items).join(readers, ["tenant_id", "user_id"], "left_semi")
+            .groupBy("tenant_id", "user_id", "article_id").agg(F.min("since").alias("since")))
 
 
-def taste_items(histories: DataFrame, summary: DataFrame, counts: DataFrame, trending: DataFrame, days: int = 2,
+def taste_items(histories: DataFrame, asked: DataFrame, summary: DataFrame, counts: DataFrame, trending: DataFrame, days: int = 2,
                 min_items: int = 20) -> DataFrame:
     """``tenant_id, run_at, user_id, article_id``: what the taste list of each run offers each reader, in no order.
 
-    ``counts(tenant_id, run_at, article_id)`` names the articles clicked in each window.  A reader without candidates has no
-    list; one with fewer than ``min_items`` fresh ones is offered the trending articles as well.
+    ``asked(tenant_id, run_at, user_id)`` names the readers of each run and ``counts(tenant_id, run_at, article_id)`` the
+    articles clicked in its window.  A reader without candidates has no list; one with fewer than ``min_items`` fresh ones
+    is offered the trending articles as well.
+
+    Candidates are found once for each reader, with the span of time in which they are known and unread, and only then
+    dealt to runs.
     """
-    active = counts.join(summary.select("tenant_id", "article_id", "created_at"), ["tenant_id", "article_id"]) \
-        .select(*RUN, "article_id", "created_at")
-    similar = summary.select("tenant_id", F.col("article_id").alias("read"), F.explode(F.array_distinct("similar_ids")).alias("article_id"))
-    candidates = (histories.withColumnRenamed("article_id", "read").join(similar, ["tenant_id", "read"])
-                  .join(active, [*RUN, "article_id"]).select(*READER, "article_id", "created_at").distinct()
-                  .join(histories, [*READER, "article_id"], "left_anti"))
+    reader, article = ["tenant_id", "user_id"], ["tenant_id", "article_id"]
+    active = (counts.groupBy(*article).agg(F.collect_set("run_at").alias("active"))
+              .join(summary.select(*article, "created_at"), article))
+    similar = (summary.select("tenant_id", F.col("article_id").alias("read"), F.explode(F.array_distinct("similar_ids")).alias("article_id"))
+               .join(active.select(*article), article, "left_semi"))
+    named = histories.withColumnRenamed("article_id", "read").join(similar, ["tenant_id", "read"]).select(*reader, "article_id", "since")
+    # One row per reader and article: named since when, and read since when.
+    found = (named.withColumn("read_since", F.lit(None).cast("timestamp"))
+             .unionByName(histories.select(*reader, "article_id", F.lit(None).cast("timestamp").alias("since"), F.col("since").alias("read_since")))
+             .groupBy(*reader, "article_id").agg(F.min("since").alias("since"), F.min("read_since").alias("read_since"))
+             .where("since is not null and (read_since is null or since < read_since)"))
+    runs = asked.groupBy(*reader).agg(F.collect_set("run_at").alias("asked"))
+    unread = lambda run: (run >= F.col("since")) & (F.col("read_since").isNull() | (run < F.col("read_since")))
+    candidates = (found.join(active, article).join(runs, reader)
+                  .select(*reader, "article_id", "created_at", F.explode(F.filter(F.array_intersect("active", "asked"), unread)).alias("run_at")))
     fresh = F.col("created_at").isNull() | (F.col("created_at") > F.col("run_at") - F.expr(f"interval {days} days"))
-    marked = candidates.withColumn("fresh", fresh)
-    short = marked.groupBy(*READER).agg(F.count_if("fresh").alias("n")).where(F.col("n") < min_items)
-    return (marked.where("fresh").select(*READER, "article_id")
-            .unionByName(short.join(trending.select(*RUN, "article_id"), RUN).select(*READER, "article_id")).distinct())
+    lists = candidates.groupBy(*READER).agg(F.collect_list(F.when(fresh, F.col("article_id"))).alias("own"))
+    offered = trending.groupBy(*RUN).agg(F.collect_list("article_id").alias("top"))
+    short = (F.size("own") < min_items) & F.col("top").isNotNull()
+    return (lists.join(offered, RUN, "left")
+            .select(*READER, F.explode(F.when(short, F.array_union("own", "top")).otherwise(F.col("own"))).alias("article_id")))
 
 
 def hit_rates(source: str, readers: DataFrame, hits: DataFrame) -> DataFrame:
@@ -107,8 +123,8 @@ def recommendation_backtest(spark: SparkSession, root: str, schedule: Schedule =
     readers = outcomes.select(*READER).distinct()
 
     asked = windows.select(*READER).distinct().join(readers, READER, "left_semi")
-    histories = known_histories(hourly, load(spark, root, "user_history"), asked)
-    taste_items(histories, summary, counts, trending).write.parquet(f"{path}/taste")
+    histories = known_histories(hourly, load(spark, root, "user_history"), asked.select("tenant_id", "user_id").distinct())
+    taste_items(histories, asked, summary, counts, trending).write.parquet(f"{path}/taste")
     taste = spark.read.parquet(f"{path}/taste")
     stored = collaborative(spark, root).select("tenant_id", "user_id", F.explode("items").alias("article_id"))
     among = lambda rows, keys: rows.join(trending, keys, "left_semi")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from builders import click_rows, feed_line, utc, write_tables
-from newsloom.plans.backtest import Schedule, recommendation_backtest
+from newsloom.plans.backtest import Schedule, recommendation_backtest, taste_items
 from newsloom.plans.feeds import trending_articles
 from newsloom.plans.taste import taste_recommendations
 
@@ -67,3 +67,14 @@ def test_backtest_matches_separate_runs(spark, workdir, tables):
     want = reference(spark, workdir, *tables)
     assert set(rows) == want and len(rows) == len(want)
     assert any(r[2] == "taste" and r[5] for r in rows)
+
+
+def test_candidates_are_found_once_for_all_runs(spark):
+    """Invented clicks: one reader, asked in every run, whose only similar article is read between two of them."""
+    at = lambda rows, columns: spark.createDataFrame(rows, columns)
+    histories = at([("a", "r", "1", RUNS[0]), ("a", "r", "2", RUNS[2])], "tenant_id string, user_id string, article_id string, since timestamp")
+    asked = at([("a", run, "r") for run in RUNS], "tenant_id string, run_at timestamp, user_id string")
+    summary = at([("a", "1", None, ["2"]), ("a", "2", None, [])], "tenant_id string, article_id string, created_at timestamp, similar_ids array<string>")
+    counts = at([("a", run, "2") for run in RUNS], "tenant_id string, run_at timestamp, article_id string")
+    got = taste_items(histories, asked, summary, counts, counts.limit(0)).collect()
+    assert [(r.run_at.astimezone(RUNS[0].tzinfo), r.article_id) for r in sorted(got)] == [(run, "2") for run in RUNS[:2]]
