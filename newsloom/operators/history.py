@@ -69,6 +69,18 @@ def history_records(merged: DataFrame, as_of, source: str = "history") -> DataFr
                     F.lit(source).alias("source")))
 
 
+def clicked_articles(clicks: DataFrame) -> DataFrame:
+    """``tenant_id, user_id, articles``: each reader's distinct clicked articles, latest click hour first, ties by id."""
+    latest = clicks.groupBy(*KEY, "article_id").agg(F.max("ts").alias("last_ts"))
+    ordered = F.array_sort(F.collect_list(F.struct((-F.unix_micros("last_ts")).alias("age"), "article_id")))
+    return latest.groupBy(*KEY).agg(F.transform(ordered, lambda x: x["article_id"]).alias("articles"))
+
+
+def with_clicked(history: Column, articles: Column) -> Column:
+    """A stored history after new clicks: the clicked articles, then the stored items not among them, each once."""
+    return F.array_join(F.concat(articles, F.array_except(comma_items(history), articles)), ",")
+
+
 def history_update(clicks: DataFrame, stored: DataFrame, as_of, source: str = "history") -> DataFrame:
     """New history records of the readers with clicks, straight from the stored records.
 
@@ -77,11 +89,7 @@ def history_update(clicks: DataFrame, stored: DataFrame, as_of, source: str = "h
     ``array_except`` keeps the stored items not yet listed, in stored order, each once.
     ``stored`` must hold one record per reader (collapse copies once, when seeding a store).
     """
-    latest = clicks.groupBy(*KEY, "article_id").agg(F.max("ts").alias("last_ts"))
-    ordered = F.array_sort(F.collect_list(F.struct((-F.unix_micros("last_ts")).alias("age"), "article_id")))
-    new = latest.groupBy(*KEY).agg(F.transform(ordered, lambda x: x["article_id"]).alias("_new"))
-    joined = new.join(stored.select(*KEY, "history"), KEY, "left")
-    kept = F.array_except(comma_items(F.col("history")), F.col("_new"))
+    joined = clicked_articles(clicks).join(stored.select(*KEY, "history"), KEY, "left")
     stamp = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    return joined.select(*KEY, F.array_join(F.concat(F.col("_new"), kept), ",").alias("history"),
+    return joined.select(*KEY, with_clicked(F.col("history"), F.col("articles")).alias("history"),
                          stamp.alias("updated_at"), F.lit(source).alias("source"))

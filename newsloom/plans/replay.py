@@ -39,7 +39,7 @@ def history_state_replay(spark: SparkSession, root: str, first=HISTORY_FIRST_RUN
                          every_hours: int = 3, hours: int = 3, store: str | None = None) -> DataFrame:
     """Run the history job at every scheduled run, carrying the stored table between runs.
 
-    Each run reads only its own hour window and commits its changed records, tagged with its run
+    Each run reads only its own hour window and commits what its readers clicked, tagged with its run
     time.  A replay resumes after the last committed run found in ``store``, so stopping after
     any run and starting again gives the same final table.
     """

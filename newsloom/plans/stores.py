@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.time import as_utc, days_before
-from newsloom.operators import history as hist
 from newsloom.operators import popularity as pop
 from newsloom.plans.clicklog import NUMERIC_ARTICLE_CLICKS_SQL
 from newsloom.plans.inputs import (DEFAULT_AS_OF, feed_summary, merged_history_sql, sql_time, trending_from,
@@ -14,7 +13,8 @@ from newsloom.plans.inputs import (DEFAULT_AS_OF, feed_summary, merged_history_s
 from newsloom.plans.lists import COLLABORATIVE_LISTS_SQL
 from newsloom.session import scratch_dir
 from newsloom.sinks import exports
-from newsloom.sinks.store import ChangeTable, VersionedTable, replace_groups
+from newsloom.sinks.histories import HistoryTable
+from newsloom.sinks.store import VersionedTable, replace_groups
 from newsloom.sources import clicks as click_log
 from newsloom.sources.stored import collaborative_lists
 from newsloom.sources.tables import load
@@ -22,19 +22,18 @@ from newsloom.sources.tables import load
 HISTORY_KEY = ["tenant_id", "user_id"]
 
 
-def history_table(spark: SparkSession, path: str) -> ChangeTable:
-    return ChangeTable(spark, path, HISTORY_KEY)
+def history_table(spark: SparkSession, path: str) -> HistoryTable:
+    return HistoryTable(spark, path)
 
 
-def upsert_history(clicks: DataFrame, table: ChangeTable, seed: DataFrame, as_of, note: str | None = None) -> str:
-    """Merge the window clicks into the stored histories and commit the records of their readers.
+def upsert_history(clicks: DataFrame, table: HistoryTable, seed: DataFrame, as_of, note: str | None = None) -> str:
+    """Merge the window clicks into the stored histories and commit.
 
     An empty table first takes over the histories of ``seed``.
     """
     if table.latest_version() is None:
         table.write(seed.dropDuplicates(HISTORY_KEY), note="stored history")
-    current = table.read(only=hist.active_readers(clicks))
-    return table.write(hist.history_update(clicks, current, as_utc(as_of)), note=note)
+    return table.add_clicks(clicks, as_utc(as_of), note)
 
 
 def history_upsert(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = 4,

@@ -170,12 +170,16 @@ class ChangeTable(VersionedTable):
 
     def write(self, changes: DataFrame, note: str | None = None) -> str:
         """Store new and changed records, one for each key, and commit."""
-        commits, parts = self.commits(), self._parts()
-        if len(parts) > self.most:
+        if len(parts := self._parts()) > self.most:
             changes, parts = upsert(self.read(), changes, self.keys), []
+        return self._commit(changes, parts, note)
+
+    def _commit(self, rows: DataFrame, parts: list[str], note: str | None) -> str:
+        """Store ``rows`` as a version that follows ``parts``."""
+        commits = self.commits()
         sequence = int(commits[-1]["version"].split("-")[0]) + 1 if commits else 1
         version = f"{sequence:010d}-{uuid.uuid4().hex[:8]}"
-        changes.write.mode("errorifexists").parquet(self.version_path(version))
+        rows.write.mode("errorifexists").parquet(self.version_path(version))
         record = {"version": version, "note": note, "parts": [*parts, version]}
         self._publish(record)
         self._known = commits + [record]

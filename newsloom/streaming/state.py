@@ -20,7 +20,7 @@ from newsloom.functions.text import is_decimal_digits
 from newsloom.functions.time import as_utc, in_hour_window
 from newsloom.operators import history as hist
 from newsloom.operators import popularity as pop
-from newsloom.plans.stores import HISTORY_KEY, history_table
+from newsloom.plans.stores import HISTORY_KEY
 from newsloom.sinks.store import ChangeTable, PartitionedTable, VersionedTable, upsert
 from newsloom.sources import clicks as click_log
 from newsloom.streaming.sources import run_until_done
@@ -99,7 +99,7 @@ def stream_history(lines: DataFrame, stored: DataFrame, store: str, checkpoint:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = tag_of(batch_id)
-        clicks, histories = ChangeTable(spark, f"{store}/clicks", CLICK_KEY), history_table(spark, f"{store}/history")
+        clicks, histories = (ChangeTable(spark, f"{store}/{x}", key) for x, key in (("clicks", CLICK_KEY), ("history", HISTORY_KEY)))
         if _committed(histories, tag):
             return
         new = _clicks(batch).groupBy(*CLICK_KEY).agg(F.max("ts").alias("ts")).persist()
@@ -117,7 +117,7 @@ def stream_history(lines: DataFrame, stored: DataFrame, store: str, checkpoint:
 
 def read_history(spark: SparkSession, store: str) -> DataFrame:
     """The streamed history table."""
-    return history_table(spark, f"{store}/history").read()
+    return ChangeTable(spark, f"{store}/history", HISTORY_KEY).read()
 
 
 RECENT_COLUMNS = ("tenant_id", "user_id", "article_id", "category", "added", "hour")

@@ -2,7 +2,9 @@
 
 import pytest
 
+from builders import utc
 from newsloom.sinks import exports
+from newsloom.sinks.histories import HistoryTable
 from newsloom.sinks.store import ChangeTable, MissingTableError, VersionedTable, replace_groups, upsert
 
 SCHEMA = "tenant_id string, user_id string, history string"
@@ -94,3 +96,26 @@ def test_count_snapshots(spark, workdir):
     assert exports.count_snapshots(spark, workdir).read(first).first()["clicks"] == 1
     files = exports.read_count_files(spark, workdir).collect()
     assert [r.content.split() for r in files] == [["tenant_id,article_id,clicks", "a,5,2"]] and second in files[0].path
+
+
+def test_history_table_stores_clicks_and_returns_whole_records(spark, workdir):
+    """Runs store clicked articles only; a table that stores whole records more often gives the same histories."""
+    record = "tenant_id string, user_id string, history string, updated_at timestamp, source string"
+    click = "tenant_id string, user_id string, article_id string, ts timestamp"
+    seed = spark.createDataFrame([("a", "1", "5,6,5,,null,7", utc(2025, 3, 1), "old"), ("a", "2", "8,8", utc(2025, 3, 1), "old")], record)
+    runs = [[("1", "6", 1), ("1", "9", 1), ("3", "4", 0)], [("1", "7", 5), ("3", "x,y", 4), ("3", "null", 4)], [("3", "x", 8), ("3", "2", 9)]]
+    want = {("1", "7,6,9,5", 5, "history"), ("2", "8,8", 0, "old"), ("3", "2,x,y,4", 9, "history")}
+    for most in (1, 24):
+        table = HistoryTable(spark, f"{workdir}/{most}", most)
+        table.write(seed)
+        for i, rows in enumerate(runs):
+            clicks = spark.createDataFrame([("a", user, article, utc(2025, 3, 2, hour)) for user, article, hour in rows], click)
+            version = table.add_clicks(clicks, utc(2025, 3, 2, max(r[2] for r in rows)))
+            if most == 24:
+                added = spark.read.parquet(table.version_path(version))
+                assert added.where("history is not null").count() == 0 and added.count() == len({r[0] for r in rows})
+        got = HistoryTable(spark, f"{workdir}/{most}").read()
+        assert {(r.user_id, r.history, r.updated_at.hour if r.source == "history" else 0, r.source) for r in got.collect()} == want
+        assert got.columns == seed.columns
+        only = spark.createDataFrame([("a", "3")], "tenant_id string, user_id string")
+        assert [r.history for r in table.read(only=only).collect()] == ["2,x,y,4"]
