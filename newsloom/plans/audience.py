@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from functools import reduce
+from itertools import permutations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.time import as_utc
@@ -37,20 +38,47 @@ def click_similarity_feed(spark: SparkSession, root: str, k: int = 20, as_of=DEF
 def audience_cube(spark: SparkSession, root: str) -> DataFrame:
     """Clicks and distinct readers by day, country, category and device type, with all subtotals.
 
-    A missing value is ``None`` as text; a column that is summed over is NULL.  Distinct readers are exact: clicks are
-    first added up for each reader in every grouping, so a reader is one row in it, and then over readers.
+    A missing value is ``None`` as text; a column that is summed over is NULL.  Distinct readers are exact: in every
+    grouping, one row of each reader and group counts as a reader.
     """
     classified = click_log.classify_lines(load(spark, root, "click_lines")).where(F.col("reason").isNull())
     value = lambda at: F.coalesce(F.nullif(click_log.field_at(F.col("_raw"), at), F.lit("")), F.lit(MISSING))
     by = ["day", *DIMENSIONS]
     clicks = (classified.select("tenant_id", F.col("_user").alias("user_id"), F.to_date("hour").alias("day"),
                                 *(value(at).alias(name) for name, at in DIMENSIONS.items()))
-              .groupBy("tenant_id", "user_id", *by).agg(F.count(F.lit(1)).alias("clicks")))
-    keys = ["tenant_id", "user_id"]
-    sets = [[*keys, *chosen] for n in range(len(by) + 1) for chosen in combinations(by, n)]
-    per_reader = clicks.groupingSets(sets, *keys, *by).agg(F.sum("clicks").alias("clicks"))
-    return (per_reader.groupBy("tenant_id", *by)
-            .agg(F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("readers")))
+              .groupBy("tenant_id", "user_id", *by).agg(F.count(F.lit(1)).alias("clicks"))
+              .repartition("tenant_id", "user_id"))  # one shuffle for all orders
+    return (reduce(DataFrame.unionByName, (_in_order(clicks, by, order, lengths) for order, lengths in _orders(by)))
+            .groupBy("tenant_id", *by).agg(F.sum("clicks").alias("clicks"), F.sum("readers").alias("readers")))
+
+
+def _orders(names: list[str]) -> list[tuple[tuple[str, ...], list[int]]]:
+    """A few orders of ``names``, with lengths, so that every subset is the beginning of one order, once."""
+    served, orders = set(), []
+    for least in range(len(names) + 1, 0, -1):  # those that begin with many new subsets come first
+        for order in permutations(names):
+            new = [n for n in range(len(names) + 1) if frozenset(order[:n]) not in served]
+            if len(new) >= least:
+                served.update(frozenset(order[:n]) for n in new)
+                orders.append((order, new))
+    return orders
+
+
+def _in_order(clicks: DataFrame, by: list[str], order: tuple[str, ...], lengths: list[int]) -> DataFrame:
+    """``tenant_id, *by, clicks, readers`` for the groupings by the first columns of ``order``, not yet added up.
+
+    With a reader's rows sorted in this order, a row is the reader's first in its group if it differs from the row before
+    in the columns of the grouping.  So a task sorts its rows once and never holds a copy for each grouping.
+    """
+    before = F.lag(F.struct(*order)).over(Window.partitionBy("tenant_id", "user_id").orderBy(*order))
+    groups = []
+    for n in lengths:
+        same = F.col("_before").isNotNull()
+        for name in order[:n]:
+            same &= F.col(f"_before.{name}").eqNullSafe(F.col(name))
+        groups.append(F.struct(*(F.when(F.lit(name in order[:n]), F.col(name)).alias(name) for name in by),
+                               F.when(same, 0).otherwise(1).cast("bigint").alias("readers")))
+    return clicks.withColumn("_before", before).select("tenant_id", "clicks", F.inline(F.array(*groups)))
 
 
 # Reference SQL --------------------------------------------------------------------------------

@@ -63,3 +63,24 @@ def test_long_lists_of_a_reader_are_split(spark, monkeypatch):
     whole = sorted(similar_by_readers(clicks).collect())
     monkeypatch.setattr(similarity, "LIST", 4)
     assert sorted(similar_by_readers(clicks, block=5).collect()) == whole
+
+
+def test_cube_counts_readers_without_a_row_for_each_grouping(spark, workdir):
+    """Invented visits; a reader comes back on other days and devices, and some values are missing."""
+    rng = np.random.default_rng(5)
+    pick = lambda *values: str(rng.choice(values))
+    rows = [(pick("a", "b"), utc(2025, 3, int(rng.integers(3, 6)), 7), pick("1", "2", "3", "0"), pick("GB", "", "FR"), pick("art", "city"), pick("tv", "pc"))
+            for _ in range(120)]
+    lines = [(t, hour, f"{t}/k", f"1,9,{user},os,town,state,{country},1,{category},{device},,") for t, hour, user, country, category, device in rows]
+    root = write_tables(spark, f"{workdir}/cube", lines)
+    want = {}
+    for t, hour, user, *rest in rows:
+        values = (hour.date(), *(x or "None" for x in rest))
+        for chosen in range(16):
+            group = (t, *(v if chosen >> i & 1 else None for i, v in enumerate(values)))
+            want.setdefault(group, []).append(user)
+    cube = audience.audience_cube(spark, root)
+    assert {tuple(r) for r in cube.collect()} == {(*k, len(v), len(set(v))) for k, v in want.items()}
+    orders = audience._orders(["day", *audience.DIMENSIONS])
+    assert len(orders) == 6 and sum(len(lengths) for _, lengths in orders) == 16
+    assert "Expand" not in cube._jdf.queryExecution().optimizedPlan().toString()
