@@ -118,3 +118,14 @@ def test_chosen_settings_are_stored_and_read(spark, workdir):
     models = cf.train(spark.createDataFrame([("site", 1, 2, 1.0), ("other", 1, 2, 1.0)], SCHEMA), True, settings={"site": (3, 0.1)})
     assert {t: m.rank for t, m in models.items()} == {"site": 3, "other": cf.RANK}
     collaborative.collaborative_recommendations(spark, root, store=f"{workdir}/lists", settings=f"{workdir}/one")
+
+
+def test_lists_of_a_reader_are_put_in_order_without_a_shuffle(spark, planted):
+    models = cf.train(planted)
+    want = {}
+    for r in sorted(cf.top_items(models, planted, n=7).collect(), key=lambda r: r["rank"]):
+        want.setdefault((r["tenant_id"], str(r["user"])), []).append(str(r["item"]))
+    lists = cf.top_lists(models, planted, n=7)
+    assert {(r["tenant_id"], r["user_id"]): r["items"] for r in lists.collect()} == want and len(want) == 80
+    for found in (lists, cf.top_items(models, planted, n=7)):
+        assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
