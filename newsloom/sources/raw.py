@@ -36,7 +36,7 @@ def _exists(spark: SparkSession, pattern: str) -> bool:
 
 
 def _text_lines(spark: SparkSession, patterns: list[str]) -> DataFrame | None:
-    """Lines of the files that match any pattern, ended by line feeds only; None if there are no such files."""
+    """Lines of the files in folders that match any pattern, ended by line feeds only; None if there are no such folders."""
     found = [p for p in patterns if _exists(spark, p)]
     return spark.read.option("lineSep", "\n").text(found) if found else None
 
@@ -52,7 +52,7 @@ def raw_click_lines(spark: SparkSession, root: str, as_of: datetime | str | None
     windows = hours if isinstance(hours, Mapping) else {"*": hours}
     folders = {tenant: "*/*/*/*" if as_of is None else "{" + ",".join(window_hour_folders(as_of, n)) + "}"
                for tenant, n in windows.items()}
-    lines = _text_lines(spark, [f"{root}/{tenant}/{names}/*" for tenant, names in folders.items()])
+    lines = _text_lines(spark, [f"{root}/{tenant}/{names}" for tenant, names in folders.items()])
     if lines is None:
         return spark.createDataFrame([], LINE_SCHEMA)
     key = F.regexp_extract(F.col("_metadata.file_path"), FILE_KEY_PATTERN, 1)
@@ -64,7 +64,7 @@ def raw_click_lines(spark: SparkSession, root: str, as_of: datetime | str | None
 
 def raw_feed_lines(spark: SparkSession, root: str, tenants: Iterable[str]) -> DataFrame:
     """Feed lines of the given tenants, from their files ``<tenant>/similar/yyyy/MM/dd/<name>``."""
-    lines = _text_lines(spark, [f"{root.rstrip('/')}/{tenant}/similar/*/*/*/*" for tenant in tenants])
+    lines = _text_lines(spark, [f"{root.rstrip('/')}/{tenant}/similar/*/*/*" for tenant in tenants])
     if lines is None:
         return spark.createDataFrame([], "tenant_id string, file_key string, line string")
     key = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/similar/[^/]+/[^/]+/[^/]+/[^/]+)$", 1)
