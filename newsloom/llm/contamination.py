@@ -25,6 +25,8 @@ from newsloom.sources.tables import load
 
 INDEX = ("segment string, keys array<bigint>, n_words array<int>, terms binary, ends binary, places binary")
 _PLACE = np.uint64(32)
+#: Up to so many keys of texts are sent to every task.
+_SENT_KEYS = 500_000
 
 
 def build_index(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -244,11 +246,15 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
 def without_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", width: int = 10) -> DataFrame:
     """The documents that hold no run of ``width`` words of a test item, with all their columns.
 
-    Whether a document goes depends on its text alone, so equal texts share their fate.
+    Whether a document goes depends on its text alone, so equal texts share their fate.  The keys of texts with a
+    hit are stored first; unless there are very many, the documents are then read where they lie, without a shuffle.
     """
-    marked = docs.withColumn("__text_key", F.xxhash64(text))
-    hit = (contamination(marked.select("__text_key", text), items, "__text_key", text, width)
-           .where("n_hit > 0").select("__text_key").distinct())
+    marked, path = docs.withColumn("__text_key", F.xxhash64(text)), scratch_dir(docs.sparkSession, "hit-texts")
+    (contamination(marked.select("__text_key", text), items, "__text_key", text, width)
+     .where("n_hit > 0").select("__text_key").distinct().write.parquet(path))
+    hit = docs.sparkSession.read.parquet(path)
+    if hit.count() <= _SENT_KEYS:
+        hit = F.broadcast(hit)
     return marked.join(hit, "__text_key", "left_anti").select(*docs.columns)
 
 

@@ -52,6 +52,7 @@ def test_contamination_matches_brute_force(spark, docs):
     assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids)) for r in got.collect()) == want
     clean = contamination.without_contaminated(docs, items)
     assert clean.columns == docs.columns and clean.count() == sum(n for k, n in want.items() if not k[2])
+    assert "SortMergeJoin" not in clean._jdf.queryExecution().executedPlan().toString()  # texts are not shuffled
 
 
 def test_contamination_with_slack_finds_near_phrases(spark):
